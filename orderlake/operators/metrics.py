@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import money_sum, truncated_ratio
-from orderlake.schemas import MONEY
+from orderlake.schemas import BRAND_TOP_COLUMNS, CATEGORY_TOP_COLUMNS, MONEY
 
 # (window_type label, window length in minutes) of the time-window table.
 TIME_WINDOW_GRAINS = [("1min", 1), ("5min", 5), ("1hour", 60)]
@@ -91,62 +91,79 @@ def time_window_metrics(paid: DataFrame, time_col: str = "event_ts", grains=TIME
     return out
 
 
-def _top_per_window(agg: DataFrame, name: str, n: int) -> DataFrame:
+def rank_top(partials: DataFrame, name: str, n: int) -> DataFrame:
+    """Keep the ``n`` rows with the largest sales_amount per window, ranked 1..n.
+
+    Ties at equal amount go to the smaller ``name`` (code-point order); ranks
+    are never shared.  ``partials`` holds one row per window and ``name``, so
+    each window's ranking sorts only that window's aggregated rows.
+    """
     by_window = Window.partitionBy("window_start").orderBy(F.col("sales_amount").desc(), F.col(name).asc())
-    return agg.withColumn("rank", F.row_number().over(by_window)).where(F.col("rank") <= n)
+    return partials.withColumn("rank", F.row_number().over(by_window).cast("int")).where(F.col("rank") <= n)
+
+
+def sales_partials(paid: DataFrame, name: str, minutes: int = 5, time_col: str = "event_ts") -> DataFrame:
+    """Per window and ``name`` (category or brand): sales_count (units, NULL as 0),
+    sales_amount and order_count (lines).  Rows with NULL ``name`` or amount are left out."""
+    rows = paid.where(F.col(name).isNotNull() & F.col("detail_amount").isNotNull())
+    agg = rows.groupBy(_window(time_col, minutes).alias("w"), name).agg(
+        F.coalesce(F.sum("product_num"), F.lit(0)).cast("long").alias("sales_count"),
+        money_sum(F.col("detail_amount")).alias("sales_amount"),
+        F.count(F.lit(1)).alias("order_count"),
+    )
+    return agg.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), name, "sales_count",
+        "sales_amount", "order_count",
+    )
+
+
+def finish_category_top(partials: DataFrame, n: int = 10) -> DataFrame:
+    return rank_top(partials, "category", n).select(*CATEGORY_TOP_COLUMNS)
+
+
+def finish_brand_top(partials: DataFrame, n: int = 20) -> DataFrame:
+    return rank_top(partials, "brand", n).select(*BRAND_TOP_COLUMNS)
 
 
 def category_top(paid: DataFrame, n: int = 10, minutes: int = 5, time_col: str = "event_ts") -> DataFrame:
     """Per window, the ``n`` categories with the largest sales amount, ranked 1..n.
 
     sales_count sums product_num (NULL counts 0), sales_amount sums
-    detail_amount, order_count counts lines.  Ties at equal amount go to the
-    smaller category name; ranks are never shared.
+    detail_amount, order_count counts lines.
     """
-    rows = paid.where(F.col("category").isNotNull() & F.col("detail_amount").isNotNull())
-    agg = rows.groupBy(_window(time_col, minutes).alias("w"), "category").agg(
-        F.coalesce(F.sum("product_num"), F.lit(0)).cast("long").alias("sales_count"),
-        money_sum(F.col("detail_amount")).alias("sales_amount"),
-        F.count(F.lit(1)).alias("order_count"),
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "category",
-             "sales_count", "sales_amount", "order_count")
-    ranked = _top_per_window(agg, "category", n)
-    return ranked.select("window_start", "window_end", F.col("rank").cast("int").alias("rank"), "category",
-                         "sales_count", "sales_amount", "order_count")
+    return finish_category_top(sales_partials(paid, "category", minutes, time_col), n)
 
 
 def brand_top(paid: DataFrame, n: int = 20, minutes: int = 5, time_col: str = "event_ts") -> DataFrame:
-    """Per window, the ``n`` brands with the largest sales amount, ranked 1..n."""
-    rows = paid.where(F.col("brand").isNotNull() & F.col("detail_amount").isNotNull())
-    agg = rows.groupBy(_window(time_col, minutes).alias("w"), "brand").agg(
-        F.coalesce(F.sum("product_num"), F.lit(0)).cast("long").alias("sales_count"),
-        money_sum(F.col("detail_amount")).alias("sales_amount"),
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "brand",
-             "sales_count", "sales_amount")
-    ranked = _top_per_window(agg, "brand", n)
-    return ranked.select("window_start", "window_end", F.col("rank").cast("int").alias("rank"), "brand",
-                         "sales_count", "sales_amount")
+    """Per window, the ``n`` brands with the largest sales amount, ranked 1..n (no order_count)."""
+    return finish_brand_top(sales_partials(paid, "brand", minutes, time_col), n)
 
 
-def user_level_metrics(paid: DataFrame, minutes: int = 5, time_col: str = "event_ts") -> DataFrame:
-    """Per window and user level: distinct buyers, lines, amount, amount per buyer.
-
-    Buyers are counted exactly: rows are first reduced per (window, level,
-    user), a partial aggregate, and then counted per (window, level).
-    """
+def buyer_partials(paid: DataFrame, minutes: int = 5, time_col: str = "event_ts") -> DataFrame:
+    """Per window, user level and user: lines (n) and amount.  The partial step of
+    :func:`user_level_metrics`; it keeps distinct-buyer counting exact and
+    decomposable."""
     rows = paid.where(F.col("user_level").isNotNull() & F.col("detail_amount").isNotNull())
-    per_user = rows.groupBy(_window(time_col, minutes).alias("w"), "user_level", "user_id").agg(
+    agg = rows.groupBy(_window(time_col, minutes).alias("w"), "user_level", "user_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("detail_amount").alias("amount"),
+        F.sum("detail_amount").cast("decimal(28,2)").alias("amount"),
     )
-    agg = per_user.groupBy("w", "user_level").agg(
+    return agg.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_level", "user_id", "n",
+        "amount",
+    )
+
+
+def finish_user_level(partials: DataFrame) -> DataFrame:
+    """Per window and level: distinct non-NULL buyers, lines, amount, amount per buyer."""
+    agg = partials.groupBy("window_start", "window_end", "user_level").agg(
         F.count("user_id").alias("user_count"),
         F.sum("n").alias("order_count"),
         F.sum("amount").cast(MONEY).alias("total_amount"),
     )
     return agg.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
+        "window_start",
+        "window_end",
         F.col("user_level").cast("int").alias("user_level"),
         "user_count",
         "order_count",
@@ -155,6 +172,15 @@ def user_level_metrics(paid: DataFrame, minutes: int = 5, time_col: str = "event
     )
 
 
+def user_level_metrics(paid: DataFrame, minutes: int = 5, time_col: str = "event_ts") -> DataFrame:
+    """Per window and user level: distinct buyers, lines, amount, amount per buyer.
+
+    Buyers are counted exactly: rows are first reduced per (window, level,
+    user), a partial aggregate, and then counted per (window, level).
+    """
+    return finish_user_level(buyer_partials(paid, minutes, time_col))
+
+
 def city_metrics(paid: DataFrame, minutes: int = 5, time_col: str = "event_ts") -> DataFrame:
     """Per window and buyer city (exactly as given): lines and their amount."""
     rows = paid.where(F.col("user_city").isNotNull() & F.col("detail_amount").isNotNull())
