@@ -12,7 +12,7 @@ from orderlake.schemas import LINE_FIELDS, ORDER_FIELDS, WIDE_FIELDS
 
 
 def _field_sql(wire: str, name: str, kind: str) -> str:
-    text = f"json_extract_string(value, '$.{wire}')"
+    text = f"json_extract_string(CASE WHEN json_valid(value) THEN value END, '$.{wire}')"
     number = f"TRY_CAST({text} AS DECIMAL(38,18))"
     if kind == "int":
         return f"CASE WHEN {number} = floor({number}) THEN TRY_CAST({number} AS INTEGER) END AS {name}"
