@@ -1,85 +1,133 @@
 """Exact streaming deduplication with a one-hour memory per key.
 
-Each key keeps one value in the state store: the record time of its last kept
-row.  Within a micro-batch a key's rows are taken in (event_ts, partition,
-offset) order; a row is kept when no row was kept for the key yet or when it
-is at least ``ttl`` after the last kept one.  An event-time timer clears the
-key once the watermark passes ``last kept + ttl``, so state stays bounded by
-event time.  The output keeps ``event_ts`` as its event-time column, so the
-downstream interval join can bound its own state too.
+The rule is the batch one (``orderlake.operators.dedup``): per key, rows in
+(event_ts, partition, offset) order; a row is kept when nothing was kept for
+the key yet or when it is at least ``ttl`` after the last kept one.
+
+Keys are spread over a fixed number of hash buckets, and a stateful processor
+runs once per bucket and micro-batch: it loads the bucket's remembered keys
+(one list state of (key, last kept time) pairs), folds all of the batch's rows
+for the bucket in time order, and stores the entries back.  Entries whose
+memory has ended before the watermark are pruned, and an event-time timer
+prunes buckets that stop receiving rows, so state stays bounded by event time.
+Rows older than the watermark are late and dropped, as Spark's built-in
+stateful operators do.  The output keeps ``event_ts`` as its event-time column,
+so a downstream interval join bounds its own state too.
+
+The bucket count is part of the checkpointed state layout: keep it when
+restarting from a checkpoint.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_BUCKETS = 64
+_BUCKET = "_dedup_bucket"
+# Pruning timers are rounded up to this step, so a bucket wakes at most once per step.
+_TIMER_STEP_MS = 10 * 60 * 1000
 
-_LAST_KEPT = T.StructType([T.StructField("last_kept_us", T.LongType())])
+_ENTRY = T.StructType([T.StructField("key", T.StringType()), T.StructField("last_kept_us", T.LongType())])
 
 
 def _micros(ts: pd.Series) -> np.ndarray:
     values = pd.to_datetime(ts, utc=True)
-    return (values - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1)
+    return np.asarray((values - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1), dtype="int64")
 
 
-def keep_mask(times_us: np.ndarray, last_kept_us: int | None, ttl_us: int) -> tuple[np.ndarray, int | None]:
-    """Which of the time-ordered ``times_us`` are kept, given the last kept time."""
-    keep = np.zeros(len(times_us), dtype=bool)
-    last = last_kept_us
-    for i, t in enumerate(times_us):
+def fold_keep(keys: np.ndarray, times_us: np.ndarray, last_kept: dict, ttl_us: int) -> np.ndarray:
+    """Keep flags for rows already sorted by (key, time, partition, offset).
+
+    ``last_kept`` maps key -> last kept time and is updated in place.
+    """
+    keep = np.zeros(len(keys), dtype=bool)
+    for i in range(len(keys)):
+        k = keys[i]
+        t = int(times_us[i])
+        last = last_kept.get(k)
         if last is None or t - last >= ttl_us:
             keep[i] = True
-            last = int(t)
-    return keep, last
+            last_kept[k] = t
+    return keep
 
 
 class KeepFirstWithin(StatefulProcessor):
-    """Keeps a key's first row and each row at least ``ttl`` after the last kept one."""
+    """Per hash bucket: keeps each key's first row and each row at least ``ttl`` after the last kept one."""
 
-    def __init__(self, ttl_seconds: int = 3600):
+    def __init__(self, key: str, ttl_seconds: int = 3600):
+        self.key = key
         self.ttl_us = ttl_seconds * 1_000_000
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.last_kept = handle.getValueState("last_kept", _LAST_KEPT)
+        self.entries = handle.getListState("remembered", _ENTRY)
+
+    def _load(self) -> dict:
+        return {k: int(t) for k, t in self.entries.get()} if self.entries.exists() else {}
+
+    def _store(self, remembered: dict, watermark_ms: int) -> None:
+        horizon_us = watermark_ms * 1000
+        alive = {k: t for k, t in remembered.items() if t + self.ttl_us > horizon_us}
+        for timer in self.handle.listTimers():
+            self.handle.deleteTimer(timer)
+        if not alive:
+            self.entries.clear()
+            return
+        self.entries.put(list(alive.items()))
+        first_expiry_ms = (min(alive.values()) + self.ttl_us) // 1000
+        self.handle.registerTimer(-(-first_expiry_ms // _TIMER_STEP_MS) * _TIMER_STEP_MS)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        batch = batch.sort_values(["event_ts", "partition", "offset"], kind="stable", ignore_index=True)
-        previous = self.last_kept.get()[0] if self.last_kept.exists() else None
-        keep, last = keep_mask(np.asarray(_micros(batch["event_ts"]), dtype="int64"), previous, self.ttl_us)
-        if last is not None and last != previous:
-            if previous is not None:
-                self.handle.deleteTimer((previous + self.ttl_us) // 1000)
-            self.last_kept.update((last,))
-            self.handle.registerTimer((last + self.ttl_us) // 1000)
+        batch = pd.concat(list(rows), ignore_index=True).drop(columns=[_BUCKET], errors="ignore")
+        watermark_ms = timerValues.getCurrentWatermarkInMs()
+        times = _micros(batch["event_ts"])
+        on_time = times >= watermark_ms * 1000
+        batch, times = batch[on_time], times[on_time]
+        order = np.lexsort((batch["offset"].to_numpy(), batch["partition"].to_numpy(), times,
+                            batch[self.key].to_numpy()))
+        batch = batch.iloc[order].reset_index(drop=True)
+        times = times[order]
+        remembered = self._load()
+        keep = fold_keep(batch[self.key].to_numpy(), times, remembered, self.ttl_us)
+        self._store(remembered, watermark_ms)
         yield batch[keep]
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.last_kept.clear()
+        self._store(self._load(), timerValues.getCurrentWatermarkInMs())
         return iter([])
 
     def close(self) -> None:
         pass
 
 
-def keep_first_within_stream(rows: DataFrame, key: str, ttl_seconds: int = 3600) -> DataFrame:
+# Executors run the processor without needing this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def keep_first_within_stream(
+    rows: DataFrame, key: str, ttl_seconds: int = 3600, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Streaming form of :func:`orderlake.operators.dedup.keep_first_within`.
 
     ``rows`` must carry an event-time watermark on ``event_ts`` and the
     partition and offset columns.  The session must use the RocksDB state
     store (see :data:`ROCKSDB_PROVIDER`).
     """
-    return rows.groupBy(key).transformWithStateInPandas(
-        statefulProcessor=KeepFirstWithin(ttl_seconds),
-        outputStructType=rows.schema,
+    schema = rows.schema
+    bucketed = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+    return bucketed.groupBy(_BUCKET).transformWithStateInPandas(
+        statefulProcessor=KeepFirstWithin(key, ttl_seconds),
+        outputStructType=schema,
         outputMode="Append",
         timeMode="EventTime",
         eventTimeColumnName="event_ts",
