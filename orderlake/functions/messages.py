@@ -33,12 +33,11 @@ def _typed(text: Column, kind: str) -> Column:
     return text
 
 
-def decode_messages(raw: DataFrame, fields, keep_envelope: bool = True) -> DataFrame:
-    """Decode ``raw.value`` into one typed column per field.
+def parse_messages(raw: DataFrame, fields, keep_envelope: bool = True) -> DataFrame:
+    """Every message with its typed fields and a ``decoded`` flag.
 
-    ``raw`` has the topic envelope (value, partition, offset, timestamp).  The
-    result has the fields' snake_case columns, then ``event_ts`` (the record
-    time) and, when ``keep_envelope``, ``partition`` and ``offset``.
+    ``decoded`` is false for messages that are NULL, empty, not JSON,
+    truncated, or JSON that is not an object; their fields are NULL.
     """
     parsed = F.from_json(
         F.col("value"),
@@ -46,11 +45,20 @@ def decode_messages(raw: DataFrame, fields, keep_envelope: bool = True) -> DataF
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
     )
     envelope = ["partition", "offset"] if keep_envelope else []
-    decoded = raw.select(parsed.alias("m"), F.col("timestamp").alias("event_ts"), *envelope).where(
-        F.col("m").isNotNull() & F.col(f"m.{_CORRUPT}").isNull()
-    )
+    with_struct = raw.select(parsed.alias("m"), F.col("timestamp").alias("event_ts"), *envelope)
     typed = [_typed(F.col("m")[wire], kind).alias(name) for wire, name, kind in fields]
-    return decoded.select(*typed, "event_ts", *envelope)
+    decoded = F.coalesce(F.col("m").isNotNull() & F.col(f"m.{_CORRUPT}").isNull(), F.lit(False))
+    return with_struct.select(*typed, "event_ts", *envelope, decoded.alias("decoded"))
+
+
+def decode_messages(raw: DataFrame, fields, keep_envelope: bool = True) -> DataFrame:
+    """Decode ``raw.value`` into one typed column per field, dropping undecodable messages.
+
+    ``raw`` has the topic envelope (value, partition, offset, timestamp).  The
+    result has the fields' snake_case columns, then ``event_ts`` (the record
+    time) and, when ``keep_envelope``, ``partition`` and ``offset``.
+    """
+    return parse_messages(raw, fields, keep_envelope).where(F.col("decoded")).drop("decoded")
 
 
 def encode_messages(rows: DataFrame, fields) -> Column:

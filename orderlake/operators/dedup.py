@@ -16,8 +16,8 @@ Batch plan, built for hot keys and heavy repeats:
 2. Only keys spanning ``ttl`` or more go on.  Copies at the same instant are
    collapsed by another partial aggregate (only the first of them can be
    kept), then each key's rows are cut into segments at gaps of ``ttl`` or more
-   (a segment's first row is always kept).  Segments that span less than
-   ``ttl`` keep their first row; the rest are folded in time order.
+   (a segment's first row is always kept) and each segment is folded in time
+   order.  This path reads its rows once and never joins back.
 """
 
 from __future__ import annotations
@@ -49,44 +49,34 @@ def keep_first_within(rows: DataFrame, key: str, ttl_seconds: int = 3600) -> Dat
 
 
 def _fold_long_keys(rows: DataFrame, key: str, ttl: int, cols: list[str]) -> DataFrame:
-    # Copies at one instant: only the first by (partition, offset) can be kept.
+    """The ordered fold for keys spanning ``ttl`` or more, as one linear plan.
+
+    Copies at one instant collapse to the first by (partition, offset), since
+    only that one can be kept.  A window over the key then cuts its instants
+    into segments at gaps of ``ttl`` or more, and each segment's sorted rows
+    are folded with ``aggregate``: a row is appended to the kept list when it
+    is at least ``ttl`` after the list's last element.
+    """
     instants = rows.groupBy(key, "event_ts").agg(
         F.min_by(F.struct(*cols), F.struct("partition", "offset")).alias("r")
-    ).select("r.*")
+    )
     ts_us = F.unix_micros(F.col("event_ts"))
     by_key = Window.partitionBy(key).orderBy("event_ts")
     gap = ts_us - F.lag(ts_us).over(by_key)
-    marked = instants.withColumn("ts_us", ts_us).withColumn(
-        "segment",
-        F.sum(F.when(gap.isNull() | (gap >= ttl), 1).otherwise(0)).over(
-            by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
-    )
-    segments = marked.groupBy(key, "segment").agg(
-        F.min("ts_us").alias("first_us"),
-        (F.max("ts_us") - F.min("ts_us")).alias("span_us"),
+    segmented = instants.select(
+        key,
+        F.struct(ts_us.alias("t"), F.col("r")).alias("row"),
+        F.sum(F.when(gap.isNull() | (gap >= ttl), 1).otherwise(0))
+        .over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("segment"),
     )
-    # Short segments keep their first row only.
-    short_heads = segments.where(F.col("span_us") < ttl).select(key, F.col("first_us").alias("ts_us"))
-    # Long segments: fold the sorted instants, keeping each one at least ttl after the last kept.
-    long_segments = segments.where(F.col("span_us") >= ttl).select(key, "segment")
-    folded = (
-        marked.join(long_segments, [key, "segment"], "left_semi")
-        .groupBy(key, "segment")
-        .agg(F.sort_array(F.collect_list("ts_us")).alias("instants"))
-        .select(
-            key,
-            F.explode(
-                F.aggregate(
-                    F.slice("instants", 2, F.size("instants")),
-                    F.array(F.col("instants")[0]),
-                    lambda kept, t: F.when(t >= F.element_at(kept, -1) + ttl, F.concat(kept, F.array(t))).otherwise(kept),
-                )
-            ).alias("ts_us"),
-        )
+    folded = segmented.groupBy(key, "segment").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    kept = F.aggregate(
+        F.slice("rows", 2, F.size("rows")),
+        F.array(F.col("rows")[0]),
+        lambda acc, x: F.when(x["t"] >= F.element_at(acc, -1)["t"] + ttl, F.concat(acc, F.array(x))).otherwise(acc),
     )
-    kept = short_heads.unionByName(folded)
-    return marked.join(kept, [key, "ts_us"], "left_semi").select(*cols)
+    return folded.select(F.explode(kept).alias("k")).select("k.r.*").select(*cols)
 
 
 def dedup_orders(valid_headers: DataFrame, ttl_seconds: int = 3600) -> DataFrame:

@@ -23,9 +23,9 @@ def _positive(name: str) -> Column:
     return F.coalesce(F.col(name) > 0, F.lit(False))
 
 
-def valid_orders(headers: DataFrame, strict_time: bool = False) -> DataFrame:
-    """Keep headers with order_id, user_id and create_time present, status 1 to 3
-    and ``0 < total_amount < 99999``.
+def order_rule(strict_time: bool = False) -> Column:
+    """True for headers with order_id, user_id and create_time present, status 1
+    to 3 and ``0 < total_amount < 99999``.
 
     ``create_time`` is not parsed unless ``strict_time``, which also requires an
     existing ``yyyy-MM-dd HH:mm:ss`` instant.
@@ -39,14 +39,19 @@ def valid_orders(headers: DataFrame, strict_time: bool = False) -> DataFrame:
     )
     if strict_time:
         rule = rule & is_strict_datetime_text(F.col("create_time"))
-    return headers.where(rule)
+    return rule
 
 
-def valid_order_lines(lines: DataFrame) -> DataFrame:
-    """Keep lines with detail_id, order_id and product_id present and positive
-    quantity, price and amount.  There is no upper bound and no check that the
-    amount equals price times quantity."""
-    return lines.where(
+def valid_orders(headers: DataFrame, strict_time: bool = False) -> DataFrame:
+    """Keep headers that pass :func:`order_rule`."""
+    return headers.where(order_rule(strict_time))
+
+
+def line_rule() -> Column:
+    """True for lines with detail_id, order_id and product_id present and
+    positive quantity, price and amount.  There is no upper bound and no check
+    that the amount equals price times quantity."""
+    return (
         _present("detail_id")
         & _present("order_id")
         & _present("product_id")
@@ -56,6 +61,11 @@ def valid_order_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def valid_order_lines(lines: DataFrame) -> DataFrame:
+    """Keep lines that pass :func:`line_rule`."""
+    return lines.where(line_rule())
+
+
 def paid_lines(wide: DataFrame) -> DataFrame:
     """Keep wide lines of paid orders (status exactly 2); every metric counts only these."""
     return wide.where(F.coalesce(F.col("order_status") == STATUS_PAID, F.lit(False)))

@@ -20,7 +20,9 @@ from orderlake.operators.dedup import dedup_order_lines, dedup_orders
 from orderlake.operators.enrich import dimension_misses, enrich_product, enrich_user
 from orderlake.operators.interval_join import lines_with_header, order_line_interval_join
 from orderlake.operators.metrics import order_totals
-from orderlake.operators.validate import valid_order_lines, valid_orders
+from orderlake.functions.messages import parse_messages
+from orderlake.operators.validate import line_rule, order_rule, valid_order_lines, valid_orders
+from orderlake.schemas import LINE_FIELDS, ORDER_FIELDS
 from orderlake.session import use_utc
 from orderlake.sources.archive import LINE_TOPIC, ORDER_TOPIC, WIDE_TOPIC, read_table, read_topic
 
@@ -176,43 +178,54 @@ def _found(joined: DataFrame, user_info: DataFrame, product_info: DataFrame) ->
     )
 
 
+def _message_stage_counts(flow_name: str, parsed: DataFrame, rule) -> DataFrame:
+    """messages, decoded and valid counts of one topic in a single pass."""
+    counts = parsed.agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("decoded").alias("decoded"),
+        F.count_if(F.col("decoded") & rule).alias("valid"),
+    )
+    return counts.select(
+        F.lit(flow_name).alias("flow"),
+        F.explode(
+            F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("row_count")) for s in ("messages", "decoded", "valid")])
+        ).alias("s"),
+    ).select("flow", "s.stage", "s.row_count")
+
+
+def _count(flow_name: str, stage: str, rows: DataFrame) -> DataFrame:
+    return rows.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(flow_name).alias("flow"), F.lit(stage).alias("stage"), "row_count"
+    )
+
+
 def stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows surviving each stage of the cleansing flow: (flow, stage, row_count).
 
     Flows 'orders' and 'lines' count messages, decoded, valid and
     deduplicated rows; flow 'wide' counts joined rows, rows with a known user
-    and rows with a known product too.
+    and rows with a known product too.  Each topic's first three stages come
+    from one pass over it; the wide stages from one pass over the joined rows.
     """
     flow = archived_flow(spark, base_dir)
-    rows = []
-    for name, raw, decoded, valid, unique in (
-        ("orders", flow.raw_orders, flow.decoded_orders, flow.valid_orders, flow.orders),
-        ("lines", flow.raw_lines, flow.decoded_lines, flow.valid_lines, flow.lines),
-    ):
-        for stage, df in (("messages", raw), ("decoded", decoded), ("valid", valid), ("deduplicated", unique)):
-            rows.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("flow"), F.lit(stage).alias("stage"), "row_count"))
     found = _found(flow.joined, flow.user_info, flow.product_info).agg(
         F.count(F.lit(1)).alias("joined"),
         F.count_if("user_found").alias("with_user"),
         F.count_if("both_found").alias("with_product"),
     )
-    rows.append(
-        found.select(
-            F.lit("wide").alias("flow"),
-            F.explode(
-                F.array(
-                    F.struct(F.lit("joined").alias("stage"), F.col("joined").alias("row_count")),
-                    F.struct(F.lit("with_user").alias("stage"), F.col("with_user").alias("row_count")),
-                    F.struct(F.lit("with_product").alias("stage"), F.col("with_product").alias("row_count")),
-                )
-            ).alias("s"),
-        ).select("flow", "s.stage", "s.row_count")
+    wide = found.select(
+        F.lit("wide").alias("flow"),
+        F.explode(
+            F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("row_count")) for s in ("joined", "with_user", "with_product")])
+        ).alias("s"),
+    ).select("flow", "s.stage", "s.row_count")
+    return (
+        _message_stage_counts("orders", parse_messages(flow.raw_orders, ORDER_FIELDS), order_rule())
+        .unionByName(_count("orders", "deduplicated", flow.orders))
+        .unionByName(_message_stage_counts("lines", parse_messages(flow.raw_lines, LINE_FIELDS), line_rule()))
+        .unionByName(_count("lines", "deduplicated", flow.lines))
+        .unionByName(wide)
     )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
 
 
 def match_rates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ from orderlake.schemas import WIDE_COLUMNS
 from orderlake.session import scratch_path, use_utc
 from orderlake.sources.archive import LINE_TOPIC, ORDER_TOPIC, table_path
 from orderlake.sources.topics import stream_topic_files
-from orderlake.streaming.dedup import ROCKSDB_PROVIDER, keep_first_within_stream
+from orderlake.streaming.dedup import STATE_STORE_CONF, keep_first_within_stream
 
 
 def joined_stream(
@@ -89,7 +89,8 @@ def start_order_cleansing(
     watermark: str = "1 hour",
 ):
     """Start the cleansing query; returns the StreamingQuery."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    for key, value in STATE_STORE_CONF.items():
+        spark.conf.set(key, value)
     joined = joined_stream(raw_orders, raw_lines, watermark=watermark)
     writer = joined.writeStream.foreachBatch(enrich_and_publish(read_users, read_products, publish)).option(
         "checkpointLocation", checkpoint

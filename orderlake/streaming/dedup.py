@@ -32,6 +32,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State-store settings for the stateful jobs: RocksDB (required by the stateful
+# processor) with changelog checkpointing, so a commit uploads the batch's
+# changes rather than a full snapshot.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 DEFAULT_BUCKETS = 64
 _BUCKET = "_dedup_bucket"
 # Pruning timers are rounded up to this step, so a bucket wakes at most once per step.
