@@ -31,11 +31,15 @@ def _instant(value) -> datetime:
 
 
 def write_wide_lines(wide: DataFrame, path: str) -> None:
-    """Store wide lines partitioned by the UTC day of event_ts, replacing those days."""
+    """Store wide lines partitioned by the UTC day of event_ts, replacing those days.
+
+    Rows are range-partitioned on (day, event_ts), so a busy day is spread over
+    many tasks and each file covers a narrow, sorted time range.
+    """
     (
         wide.select(*WIDE_COLUMNS, "event_ts")
         .withColumn("day", utc_day_key(F.col("event_ts")))
-        .repartition("day")
+        .repartitionByRange("day", "event_ts")
         .sortWithinPartitions("day", "event_ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -464,11 +464,8 @@ def low_order_rate_alerts(
     """
     end = _instant(end or as_of)
     start = _instant(start) if start else end - timedelta(days=1)
-    grid = spark.range(1).select(
-        F.explode(
-            F.sequence(_lit(start), _lit(end - timedelta(minutes=1)), F.expr("INTERVAL 1 MINUTE"))
-        ).alias("t")
-    )
+    minutes = int((end - start).total_seconds() // 60)
+    grid = spark.range(minutes).select((_lit(start) + F.make_dt_interval(mins=F.col("id").cast("int"))).alias("t"))
     counts = (
         _minutes(spark, base_dir)
         .where(_in_range("window_start", start, end))

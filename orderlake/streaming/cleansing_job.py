@@ -32,7 +32,7 @@ from orderlake.schemas import WIDE_COLUMNS
 from orderlake.session import scratch_path, use_utc
 from orderlake.sources.archive import LINE_TOPIC, ORDER_TOPIC, table_path
 from orderlake.sources.topics import stream_topic_files
-from orderlake.streaming.dedup import STATE_STORE_CONF, keep_first_within_stream
+from orderlake.streaming.dedup import REPLAY_BUCKETS, STATE_STORE_CONF, keep_first_within_stream
 
 
 def joined_stream(
@@ -42,12 +42,16 @@ def joined_stream(
     ttl_seconds: int = 3600,
     lower_seconds: int = 5,
     upper_seconds: int = 5,
+    dedup_buckets: int | None = None,
 ) -> DataFrame:
-    """Decoded, valid, deduplicated headers and lines, paired within the interval."""
+    """Decoded, valid, deduplicated headers and lines, paired within the interval.
+
+    ``dedup_buckets`` picks the dedup state layout (see ``streaming.dedup``).
+    """
     headers = valid_orders(decode_orders(raw_orders)).withWatermark("event_ts", watermark)
     lines = valid_order_lines(decode_order_lines(raw_lines)).withWatermark("event_ts", watermark)
-    headers = keep_first_within_stream(headers, "order_id", ttl_seconds)
-    lines = keep_first_within_stream(lines, "detail_id", ttl_seconds)
+    headers = keep_first_within_stream(headers, "order_id", ttl_seconds, dedup_buckets)
+    lines = keep_first_within_stream(lines, "detail_id", ttl_seconds, dedup_buckets)
     return order_line_interval_join(headers, lines, lower_seconds, upper_seconds)
 
 
@@ -87,11 +91,12 @@ def start_order_cleansing(
     available_now: bool = False,
     trigger_seconds: int | None = None,
     watermark: str = "1 hour",
+    dedup_buckets: int | None = None,
 ):
     """Start the cleansing query; returns the StreamingQuery."""
     for key, value in STATE_STORE_CONF.items():
         spark.conf.set(key, value)
-    joined = joined_stream(raw_orders, raw_lines, watermark=watermark)
+    joined = joined_stream(raw_orders, raw_lines, watermark=watermark, dedup_buckets=dedup_buckets)
     writer = joined.writeStream.foreachBatch(enrich_and_publish(read_users, read_products, publish)).option(
         "checkpointLocation", checkpoint
     )
@@ -111,6 +116,7 @@ def run_order_cleansing(
     sink_path: str,
     checkpoint: str,
     watermark: str = "1 hour",
+    dedup_buckets: int | None = None,
 ) -> None:
     """Process everything currently in the topic folders, then stop.
 
@@ -128,6 +134,7 @@ def run_order_cleansing(
         checkpoint,
         available_now=True,
         watermark=watermark,
+        dedup_buckets=dedup_buckets,
     )
     query.awaitTermination()
     if query.exception() is not None:
@@ -146,7 +153,8 @@ def replay_order_cleansing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay the archived header and line topics through the streaming job.
 
     The run gets fresh sink and checkpoint folders under the session's
-    checkpoint root; the published wide lines are returned decoded.
+    checkpoint root; the published wide lines are returned decoded.  A replay
+    is one large micro-batch, so deduplication uses the bucketed state layout.
     """
     run_dir = scratch_path(spark, "order-cleansing")
     sink = os.path.join(run_dir, "wide_msgs")
@@ -158,5 +166,6 @@ def replay_order_cleansing(spark: SparkSession, base_dir: str) -> DataFrame:
         table_path(base_dir, "product_info"),
         sink,
         os.path.join(run_dir, "checkpoint"),
+        dedup_buckets=REPLAY_BUCKETS,
     )
     return read_published_wide(spark, sink)

@@ -14,8 +14,18 @@ Rows older than the watermark are late and dropped, as Spark's built-in
 stateful operators do.  The output keeps ``event_ts`` as its event-time column,
 so a downstream interval join bounds its own state too.
 
-The bucket count is part of the checkpointed state layout: keep it when
-restarting from a checkpoint.
+Two state layouts, chosen by ``buckets``:
+
+* ``buckets=None`` (per key): one value per key, one call per key and
+  micro-batch.  Work grows with the keys in a batch only; the layout for
+  busy live topics.
+* ``buckets=N``: keys hashed into N buckets, one call per bucket and
+  micro-batch that folds all of the bucket's rows with numpy.  Much less
+  per-call overhead, but each call loads the bucket's remembered keys, so it
+  suits replays of archives (one large batch) and modest live topics.
+
+The layout and bucket count are part of the checkpointed state: keep them
+when restarting from a checkpoint.
 """
 
 from __future__ import annotations
@@ -39,7 +49,7 @@ STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-DEFAULT_BUCKETS = 64
+REPLAY_BUCKETS = 64
 _BUCKET = "_dedup_bucket"
 # Pruning timers are rounded up to this step, so a bucket wakes at most once per step.
 _TIMER_STEP_MS = 10 * 60 * 1000
@@ -68,6 +78,47 @@ def fold_keep(keys: np.ndarray, times_us: np.ndarray, last_kept: dict, ttl_us: i
     return keep
 
 
+_LAST_KEPT = T.StructType([T.StructField("last_kept_us", T.LongType())])
+
+
+class KeepFirstWithinPerKey(StatefulProcessor):
+    """Per key: keeps the first row and each row at least ``ttl`` after the last kept one."""
+
+    def __init__(self, ttl_seconds: int = 3600):
+        self.ttl_us = ttl_seconds * 1_000_000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.last_kept = handle.getValueState("last_kept", _LAST_KEPT)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        watermark_ms = timerValues.getCurrentWatermarkInMs()
+        times = _micros(batch["event_ts"])
+        on_time = times >= watermark_ms * 1000
+        batch, times = batch[on_time], times[on_time]
+        order = np.lexsort((batch["offset"].to_numpy(), batch["partition"].to_numpy(), times))
+        batch, times = batch.iloc[order].reset_index(drop=True), times[order]
+        stored = self.last_kept.get()
+        previous = None if stored is None else int(stored[0])
+        remembered = {} if previous is None else {0: previous}
+        keep = fold_keep(np.zeros(len(times), dtype="int64"), times, remembered, self.ttl_us)
+        last = remembered.get(0)
+        if last is not None and last != previous:
+            if previous is not None:
+                self.handle.deleteTimer((previous + self.ttl_us) // 1000)
+            self.last_kept.update((last,))
+            self.handle.registerTimer((last + self.ttl_us) // 1000)
+        yield batch[keep]
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.last_kept.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
+
 class KeepFirstWithin(StatefulProcessor):
     """Per hash bucket: keeps each key's first row and each row at least ``ttl`` after the last kept one."""
 
@@ -122,18 +173,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def keep_first_within_stream(
-    rows: DataFrame, key: str, ttl_seconds: int = 3600, buckets: int = DEFAULT_BUCKETS
+    rows: DataFrame, key: str, ttl_seconds: int = 3600, buckets: int | None = None
 ) -> DataFrame:
     """Streaming form of :func:`orderlake.operators.dedup.keep_first_within`.
 
     ``rows`` must carry an event-time watermark on ``event_ts`` and the
     partition and offset columns.  The session must use the RocksDB state
-    store (see :data:`ROCKSDB_PROVIDER`).
+    store (see :data:`STATE_STORE_CONF`).  ``buckets`` picks the state layout
+    described in the module docstring.
     """
     schema = rows.schema
-    bucketed = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    return bucketed.groupBy(_BUCKET).transformWithStateInPandas(
-        statefulProcessor=KeepFirstWithin(key, ttl_seconds),
+    if buckets is None:
+        grouped, processor = rows.groupBy(key), KeepFirstWithinPerKey(ttl_seconds)
+    else:
+        bucketed = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+        grouped, processor = bucketed.groupBy(_BUCKET), KeepFirstWithin(key, ttl_seconds)
+    return grouped.transformWithStateInPandas(
+        statefulProcessor=processor,
         outputStructType=schema,
         outputMode="Append",
         timeMode="EventTime",

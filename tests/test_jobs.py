@@ -42,7 +42,8 @@ def _move_in(spark, src, dest_folder, name):
     os.link(os.path.join(src, data), os.path.join(dest_folder, f"{name}.parquet"))
 
 
-def test_cleansing_stream_equals_batch_across_restarts(spark, base, tmp_path):
+@pytest.mark.parametrize("dedup_buckets", [None, 8])
+def test_cleansing_stream_equals_batch_across_restarts(spark, base, tmp_path, dedup_buckets):
     orders_chunks = _split_by_time(spark, base, "order_msgs", str(tmp_path / "oc"), 3)
     lines_chunks = _split_by_time(spark, base, "line_msgs", str(tmp_path / "lc"), 3)
     orders, lines = str(tmp_path / "orders"), str(tmp_path / "lines")
@@ -51,14 +52,19 @@ def test_cleansing_stream_equals_batch_across_restarts(spark, base, tmp_path):
 
     _move_in(spark, orders_chunks[0], orders, "o1")
     _move_in(spark, lines_chunks[0], lines, "l1")
-    cleansing_job.run_order_cleansing(spark, orders, lines, users, products, sink, checkpoint)
+
+    def run():
+        cleansing_job.run_order_cleansing(spark, orders, lines, users, products, sink, checkpoint,
+                                          dedup_buckets=dedup_buckets)
+
+    run()
     first = cleansing_job.read_published_wide(spark, sink).count()
     for i in (1, 2):
         _move_in(spark, orders_chunks[i], orders, f"o{i + 1}")
         _move_in(spark, lines_chunks[i], lines, f"l{i + 1}")
-    cleansing_job.run_order_cleansing(spark, orders, lines, users, products, sink, checkpoint)
+    run()
     # A run with nothing new adds nothing.
-    cleansing_job.run_order_cleansing(spark, orders, lines, users, products, sink, checkpoint)
+    run()
 
     streamed = cleansing_job.read_published_wide(spark, sink)
     batch = cleansing.wide_lines(spark, base)
