@@ -200,3 +200,36 @@ def order_totals(lines: DataFrame) -> DataFrame:
         money_sum(F.col("detail_amount")).alias("total_amount"),
         F.count(F.lit(1)).alias("line_count"),
     )
+
+
+def product_top(paid: DataFrame, n: int = 10, minutes: int = 5, time_col: str = "event_ts") -> DataFrame:
+    """Per window, the ``n`` products with the largest paid amount, ranked 1..n.
+
+    Products are keyed by product_id (ties go to the smaller id); the name,
+    category and brand shown are the smallest seen in the window.
+    """
+    rows = paid.where(F.col("product_id").isNotNull() & F.col("detail_amount").isNotNull())
+    agg = rows.groupBy(_window(time_col, minutes).alias("w"), "product_id").agg(
+        F.min("product_name").alias("product_name"),
+        F.min("category").alias("category"),
+        F.min("brand").alias("brand"),
+        F.coalesce(F.sum("product_num"), F.lit(0)).cast("long").alias("sales_count"),
+        money_sum(F.col("detail_amount")).alias("sales_amount"),
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "product_id",
+             "product_name", "category", "brand", "sales_count", "sales_amount")
+    return rank_top(agg, "product_id", n).select(
+        "window_start", "window_end", "rank", "product_id", "product_name", "category", "brand", "sales_count",
+        "sales_amount",
+    )
+
+
+def category_trend(paid: DataFrame, minutes: int = 60, time_col: str = "event_ts") -> DataFrame:
+    """Paid lines, units and amount per category and window, for trend charts."""
+    rows = paid.where(F.col("category").isNotNull() & F.col("detail_amount").isNotNull())
+    agg = rows.groupBy(_window(time_col, minutes).alias("w"), "category").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.coalesce(F.sum("product_num"), F.lit(0)).cast("long").alias("sales_count"),
+        money_sum(F.col("detail_amount")).alias("sales_amount"),
+    )
+    return agg.select(F.col("w.start").alias("window_start"), "category", "order_count", "sales_count",
+                      "sales_amount")

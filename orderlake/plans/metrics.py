@@ -11,7 +11,9 @@ from orderlake.operators.decode import decode_wide
 from orderlake.operators.metrics import (
     brand_top,
     category_top,
+    category_trend,
     city_metrics,
+    product_top,
     time_window_metrics,
     user_level_metrics,
     window_totals,
@@ -120,3 +122,13 @@ def dashboard_kpis_from_wide(spark: SparkSession, base_dir: str, as_of=None) ->
 def latest_category_top_from_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """From raw topics: the ten categories that sold most in the newest 5-minute window."""
     return latest_window_category_top(archived_flow(spark, base_dir).wide)
+
+
+def hot_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per 5 minutes, the ten products with the largest paid amount (the hot-products panel)."""
+    return product_top(paid_wide(spark, base_dir))
+
+
+def category_hourly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid lines, units and amount per category and hour (the category-trend panel)."""
+    return category_trend(paid_wide(spark, base_dir))

@@ -99,3 +99,17 @@ FROM d"""
 
 USER_INFO_SQL = "SELECT user_id, user_name, user_level, register_time, city FROM user_info"
 PRODUCT_INFO_SQL = "SELECT product_id, product_name, category, brand, price FROM product_info"
+
+HOT_PRODUCTS_SQL = f"""SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, product_id, product_name, category,
+  brand, sales_count, sales_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY sales_amount DESC, product_id) AS rank FROM (
+    SELECT {_bucket(300)} AS window_start, {_bucket(300)} + INTERVAL 300 SECOND AS window_end, product_id,
+      MIN(product_name) AS product_name, MIN(category) AS category, MIN(brand) AS brand,
+      CAST(COALESCE(SUM(product_num), 0) AS BIGINT) AS sales_count,
+      CAST(SUM(detail_amount) AS DECIMAL(18,2)) AS sales_amount
+    FROM ({PAID_WIDE_SQL}) WHERE product_id IS NOT NULL AND detail_amount IS NOT NULL GROUP BY 1, 2, 3))
+WHERE rank <= 10"""
+
+CATEGORY_HOURLY_TREND_SQL = f"""SELECT {_bucket(3600)} AS window_start, category, COUNT(*) AS order_count,
+  CAST(COALESCE(SUM(product_num), 0) AS BIGINT) AS sales_count, CAST(SUM(detail_amount) AS DECIMAL(18,2)) AS sales_amount
+FROM ({PAID_WIDE_SQL}) WHERE category IS NOT NULL AND detail_amount IS NOT NULL GROUP BY 1, 2"""

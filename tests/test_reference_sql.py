@@ -29,6 +29,8 @@ CASES = [
     ("brand_top", metrics.brand_ranking, metrics_sql.BRAND_TOP_SQL, False),
     ("user_level", metrics.user_level_spend, metrics_sql.USER_LEVEL_SQL, False),
     ("city", metrics.city_spend, metrics_sql.CITY_SQL, False),
+    ("hot_products", metrics.hot_products, metrics_sql.HOT_PRODUCTS_SQL, False),
+    ("category_hourly_trend", metrics.category_hourly_trend, metrics_sql.CATEGORY_HOURLY_TREND_SQL, False),
     ("latest_category_top_from_orders", metrics.latest_category_top_from_orders,
      metrics_sql.LATEST_CATEGORY_TOP_FROM_ORDERS_SQL, True),
     ("wide_kpis", metrics.dashboard_kpis_from_wide, metrics_sql.WIDE_KPIS_SQL, False),
