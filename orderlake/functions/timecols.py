@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 _MICROS_PER_SECOND = 1_000_000
 
 
+def floor_div(value: Column, step: int) -> Column:
+    """Integer floor of ``value / step`` for a long column, exact for any sign."""
+    return F.call_function("div", value - F.pmod(value, F.lit(step)), F.lit(step))
+
+
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / (86_400 * _MICROS_PER_SECOND)).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(ts), 86_400 * _MICROS_PER_SECOND).cast("int"))
 
 
 def utc_day_key(ts: Column) -> Column:
@@ -22,8 +27,8 @@ def utc_day_key(ts: Column) -> Column:
 
 def floor_to(ts: Column, seconds: int) -> Column:
     """Truncate a timestamp to an epoch-aligned multiple of ``seconds``."""
-    step = seconds * _MICROS_PER_SECOND
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / step) * step)
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * _MICROS_PER_SECOND)))
 
 
 def timestamp_literal(value) -> Column:
@@ -39,7 +44,7 @@ def timestamp_literal(value) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``."""
-    return F.floor((F.unix_micros(end) - F.unix_micros(start)) / _MICROS_PER_SECOND).cast("long")
+    return floor_div(F.unix_micros(end) - F.unix_micros(start), _MICROS_PER_SECOND)
 
 
 def is_strict_datetime_text(text: Column) -> Column:

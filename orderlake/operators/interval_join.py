@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.timecols import floor_div
 from orderlake.schemas import JOINED_COLUMNS
 
 _MICROS = 1_000_000
@@ -31,13 +32,13 @@ def _bucketed_sides(headers: DataFrame, lines: DataFrame, lower_seconds: int, up
         F.explode(
             F.array_distinct(
                 F.array(
-                    F.floor((h_us - lower_seconds * _MICROS) / width),
-                    F.floor((h_us + upper_seconds * _MICROS) / width),
+                    floor_div(h_us - lower_seconds * _MICROS, width),
+                    floor_div(h_us + upper_seconds * _MICROS, width),
                 )
             )
         ).alias("h_bucket"),
     )
-    ln = lines.withColumn("l_bucket", F.floor(F.unix_micros(F.col("event_ts")) / width)).withColumnRenamed(
+    ln = lines.withColumn("l_bucket", floor_div(F.unix_micros(F.col("event_ts")), width)).withColumnRenamed(
         "event_ts", "l_ts"
     )
     cond = (

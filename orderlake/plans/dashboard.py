@@ -17,7 +17,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.timecols import floor_to, seconds_between, timestamp_literal, utc_date
+from orderlake.functions.timecols import floor_div, floor_to, seconds_between, timestamp_literal, utc_date
 from orderlake.plans.snapshot import SNAPSHOT_AS_OF
 from orderlake.schemas import MONEY
 from orderlake.session import use_utc
@@ -654,12 +654,12 @@ def metric_store_reconciliation(spark: SparkSession, base_dir: str, span_minutes
         tw.where(F.col("window_type") == "1min")
         .groupBy(F.col("window_start").alias("m_start"))
         .agg(F.sum("total_amount").alias("m_total"))
-        .withColumn("bucket", F.floor(F.unix_micros("m_start") / span_us))
+        .withColumn("bucket", floor_div(F.unix_micros("m_start"), span_us))
     )
     s_us = F.unix_micros(F.col("window_start"))
     spans = five.select(
         "window_start",
-        F.explode(F.array_distinct(F.array(F.floor(s_us / span_us), F.floor((s_us + span_us - 1) / span_us)))).alias(
+        F.explode(F.array_distinct(F.array(floor_div(s_us, span_us), floor_div(s_us + span_us - 1, span_us)))).alias(
             "s_bucket"
         ),
     )
