@@ -5,19 +5,23 @@ row is kept, and a later row is kept when its event_ts is at least ``ttl``
 after the last kept row's.  Dropped rows do not extend the memory, so repeats
 at 0, 1800, 3599, 3600, 4000 and 7200 s keep 0, 3600 and 7200.
 
-Batch plan, built for hot keys and heavy repeats:
-
-1. One partially aggregated ``groupBy(key)`` finds each key's first row and
-   the span between its first and last record time.  Keys whose repeats all
-   lie within ``ttl`` of the first (nearly all of them: producer retries,
-   whole-row copies) are finished here; their output is the first row.  No
-   key's rows ever meet in one task, because the partial aggregate runs before
-   the shuffle.
-2. Only keys spanning ``ttl`` or more go on.  Copies at the same instant are
-   collapsed by another partial aggregate (only the first of them can be
-   kept), then each key's rows are cut into segments at gaps of ``ttl`` or more
-   (a segment's first row is always kept) and each segment is folded in time
-   order.  This path reads its rows once and never joins back.
+Batch plan, built so that no hot key ever meets in one task unbounded:
+
+1. One partially aggregated ``groupBy(key)`` finds each key's first row, its
+   row count and the span between its first and last record time.  Keys whose
+   repeats all lie within ``ttl`` of the first (nearly all: producer retries,
+   whole-row copies) are finished here: their output is the first row.
+2. Keys spanning ``ttl`` or more collapse copies at one instant (only the
+   first by partition and offset can be kept; another partial aggregate).
+   Keys with at most ``fold_limit`` rows are then folded whole: their sorted
+   rows are walked with ``aggregate``, appending a row when it is at least
+   ``ttl`` after the last one appended.
+3. Larger keys are resolved without gathering them: each row gets a pointer
+   to the first row at least ``ttl`` later (found with windows over one key
+   and one ``ttl``-long bucket at a time, plus per-bucket summaries), and the
+   kept rows are the pointer chain from the key's first row, enumerated by
+   pointer doubling with joins on unique (key, time) ids.  This path runs only
+   when such keys exist.
 """
 
 from __future__ import annotations
@@ -25,14 +29,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.functions.timecols import floor_div
+
 _MICROS = 1_000_000
+# Keys with more rows than this (after collapsing copies) are never gathered into one row.
+FOLD_LIMIT = 100_000
 
 
 def _order_key() -> Column:
     return F.struct(F.col("event_ts"), F.col("partition"), F.col("offset"))
 
 
-def keep_first_within(rows: DataFrame, key: str, ttl_seconds: int = 3600) -> DataFrame:
+def keep_first_within(
+    rows: DataFrame, key: str, ttl_seconds: int = 3600, fold_limit: int = FOLD_LIMIT
+) -> DataFrame:
     """Keep the first row per ``key`` and each row at least ``ttl_seconds`` after
     the last kept one.  ``rows`` needs event_ts, partition and offset."""
     ttl = ttl_seconds * _MICROS
@@ -41,42 +51,101 @@ def keep_first_within(rows: DataFrame, key: str, ttl_seconds: int = 3600) -> Dat
     per_key = rows.groupBy(key).agg(
         F.min_by(F.struct(*cols), _order_key()).alias("first"),
         (F.max(ts_us) - F.min(ts_us)).alias("span_us"),
+        F.count(F.lit(1)).alias("n"),
     )
     short = per_key.where(F.col("span_us") < ttl).select("first.*")
-    long_keys = per_key.where(F.col("span_us") >= ttl).select(key)
-    long_rows = rows.join(long_keys, key, "left_semi")
-    return short.unionByName(_fold_long_keys(long_rows, key, ttl, cols))
+    long_keys = per_key.where(F.col("span_us") >= ttl).select(key, "n")
+    long_rows = rows.join(long_keys.select(key), key, "left_semi")
+    instants = long_rows.groupBy(key, "event_ts").agg(
+        F.min_by(F.struct(*cols), F.struct("partition", "offset")).alias("r")
+    ).select(key, F.unix_micros("event_ts").alias("t"), "r")
+    small = instants.join(long_keys.where(F.col("n") <= fold_limit).select(key), key, "left_semi")
+    out = short.unionByName(_fold_whole_keys(small, key, ttl, cols))
+    large_keys = long_keys.where(F.col("n") > fold_limit).select(key)
+    if not large_keys.isEmpty():
+        large = instants.join(large_keys, key, "left_semi")
+        out = out.unionByName(_chain_large_keys(large, key, ttl, cols))
+    return out
+
+
+def _fold_whole_keys(instants: DataFrame, key: str, ttl: int, cols: list[str]) -> DataFrame:
+    """Fold each key's time-ordered instants (at most the fold limit per key)."""
+    gathered = instants.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("t", "r"))).alias("rows"))
+    kept = F.aggregate(
+        F.slice("rows", 2, F.size("rows")),
+        F.array(F.col("rows")[0]),
+        lambda acc, x: F.when(x["t"] >= F.element_at(acc, -1)["t"] + ttl, F.concat(acc, F.array(x))).otherwise(acc),
+    )
+    return gathered.select(F.explode(kept).alias("k")).select("k.r.*").select(*cols)
 
 
-def _fold_long_keys(rows: DataFrame, key: str, ttl: int, cols: list[str]) -> DataFrame:
-    """The ordered fold for keys spanning ``ttl`` or more, as one linear plan.
+def _next_pointers(instants: DataFrame, key: str, ttl: int) -> DataFrame:
+    """For every instant t of a key, ``nxt``: the first instant at or after t + ttl (or NULL).
 
-    Copies at one instant collapse to the first by (partition, offset), since
-    only that one can be kept.  A window over the key then cuts its instants
-    into segments at gaps of ``ttl`` or more, and each segment's sorted rows
-    are folded with ``aggregate``: a row is appended to the kept list when it
-    is at least ``ttl`` after the list's last element.
+    t + ttl falls in the bucket after t's own (buckets are ``ttl`` long).  The
+    first instant at or after it within that bucket is found by sorting the
+    bucket's instants together with the probes that land in it, one window per
+    key and bucket.  If there is none, the answer is the first instant of the
+    next non-empty bucket after that one, read from per-bucket summaries (one
+    row per key and bucket, so their per-key window is bounded by time, not by
+    rows).
     """
-    instants = rows.groupBy(key, "event_ts").agg(
-        F.min_by(F.struct(*cols), F.struct("partition", "offset")).alias("r")
+    with_bucket = instants.select(key, "t", floor_div(F.col("t"), ttl).alias("b"))
+    buckets = with_bucket.groupBy(key, "b").agg(F.min("t").alias("first_t"))
+    by_bucket = Window.partitionBy(key).orderBy("b")
+    summary = buckets.select(
+        key,
+        "b",
+        F.lead("b", 1).over(by_bucket).alias("b1"),
+        F.lead("first_t", 1).over(by_bucket).alias("t1"),
+        F.lead("first_t", 2).over(by_bucket).alias("t2"),
     )
-    ts_us = F.unix_micros(F.col("event_ts"))
-    by_key = Window.partitionBy(key).orderBy("event_ts")
-    gap = ts_us - F.lag(ts_us).over(by_key)
-    segmented = instants.select(
+    # After bucket b, the first instant in a bucket at least two later.
+    fallback = summary.select(
+        key, "b", F.when(F.col("b1") == F.col("b") + 1, F.col("t2")).otherwise(F.col("t1")).alias("fallback")
+    )
+    probes = with_bucket.select(
         key,
-        F.struct(ts_us.alias("t"), F.col("r")).alias("row"),
-        F.sum(F.when(gap.isNull() | (gap >= ttl), 1).otherwise(0))
-        .over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        .alias("segment"),
+        (F.col("b") + 1).alias("b"),
+        (F.col("t") + ttl).alias("at"),
+        F.lit(0).alias("kind"),
+        F.col("t").alias("src"),
     )
-    folded = segmented.groupBy(key, "segment").agg(F.sort_array(F.collect_list("row")).alias("rows"))
-    kept = F.aggregate(
-        F.slice("rows", 2, F.size("rows")),
-        F.array(F.col("rows")[0]),
-        lambda acc, x: F.when(x["t"] >= F.element_at(acc, -1)["t"] + ttl, F.concat(acc, F.array(x))).otherwise(acc),
+    reals = with_bucket.select(key, "b", F.col("t").alias("at"), F.lit(1).alias("kind"), F.lit(None).cast("long").alias("src"))
+    in_bucket = Window.partitionBy(key, "b").orderBy("at", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    found = (
+        probes.unionByName(reals)
+        .withColumn("hit", F.min(F.when(F.col("kind") == 1, F.col("at"))).over(in_bucket))
+        .where(F.col("kind") == 0)
+        .select(key, F.col("src").alias("t"), "hit", (F.col("b") - 1).alias("b"))
     )
-    return folded.select(F.explode(kept).alias("k")).select("k.r.*").select(*cols)
+    return found.join(fallback, [key, "b"], "left").select(key, "t", F.coalesce("hit", "fallback").alias("nxt"))
+
+
+def _chain_large_keys(instants: DataFrame, key: str, ttl: int, cols: list[str]) -> DataFrame:
+    """Kept instants of large keys: the ``nxt`` chain from each key's first instant.
+
+    Jump tables J_k (2^k steps ahead) are built by self-joins on (key, t); the
+    chain's positions 0 .. 2^K - 1 are then enumerated from the first instant,
+    adding J_k of every known position for k = K-1 .. 0.  Each table is
+    checkpointed so plans stay small.  K covers the longest possible chain: a
+    key spanning s microseconds keeps at most s / ttl + 1 rows.
+    """
+    span = instants.groupBy(key).agg((F.max("t") - F.min("t")).alias("s")).agg(F.max("s")).first()[0]
+    rounds = max(1, int(span // ttl + 1).bit_length())
+    jump = _next_pointers(instants, key, ttl).select(key, "t", F.col("nxt").alias("to")).checkpoint()
+    tables = [jump]
+    for _ in range(rounds - 1):
+        prev = tables[-1]
+        step = prev.alias("a").join(
+            prev.alias("b"), (F.col(f"a.{key}") == F.col(f"b.{key}")) & (F.col("a.to") == F.col("b.t")), "left"
+        ).select(F.col(f"a.{key}").alias(key), F.col("a.t").alias("t"), F.col("b.to").alias("to"))
+        tables.append(step.checkpoint())
+    positions = instants.groupBy(key).agg(F.min("t").alias("t"))
+    for table in reversed(tables):
+        reached = positions.join(table, [key, "t"]).where(F.col("to").isNotNull()).select(key, F.col("to").alias("t"))
+        positions = positions.unionByName(reached).distinct().checkpoint()
+    return instants.join(positions, [key, "t"], "left_semi").select("r.*").select(*cols)
 
 
 def dedup_orders(valid_headers: DataFrame, ttl_seconds: int = 3600) -> DataFrame:

@@ -281,3 +281,20 @@ def test_window_edges_and_top_n_cut(spark):
     assert len(cats) == 10 and cats[-1].category == "c09" and [r.rank for r in cats] == list(range(1, 11))
     brands = brand_top(paid).where(F.minute("window_start") == 10).orderBy("rank").collect()
     assert len(brands) == 20 and brands[-1].brand == "b19"
+
+
+def test_dedup_of_keys_too_large_to_gather_matches_brute_force(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        key = rng.choice(["HOT", "HOT", "HOT", "K1", "K2"])
+        # Dense repeats over many hours, with sparse gaps of more than an hour now and then.
+        offset_s = rng.choice([rng.uniform(0, 30_000), rng.uniform(40_000, 41_000), rng.uniform(50_000, 90_000)])
+        rows.append((key, T0 + dt.timedelta(seconds=offset_s), rng.randint(0, 2), i))
+    rows += [("HOT", T0 + dt.timedelta(seconds=3600 * h), 0, 10_000 + h) for h in range(30)]
+    rows += rows[:40]
+    frame = _dedup_input(spark, rows)
+    want = sorted((k, ts.replace(tzinfo=None), p, o) for k, ts, p, o in brute_force_dedup(rows, 3600))
+    for limit in (5, 1_000_000):
+        got = sorted(tuple(r) for r in keep_first_within(frame, "k", fold_limit=limit).collect())
+        assert got == want, limit
