@@ -90,20 +90,29 @@ def metric_plans(paid: DataFrame, time_col: str) -> dict[str, tuple[DataFrame, C
     }
 
 
-def _closed_window_writer(store_root: str, table: str, finish) -> Callable[[DataFrame, int], None]:
+def store_writer(store_root: str) -> Callable[[DataFrame, str], None]:
+    """Write finished metric rows into the day-partitioned metric store (upsert by key)."""
+
+    def write(rows: DataFrame, table: str) -> None:
+        write_metric_table(rows, store_root, table)
+
+    return write
+
+
+def _closed_window_writer(store_root: str, table: str, finish, write_table) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_metric_table(finish(batch), store_root, table)
+        write_table(finish(batch), table)
 
     return write
 
 
-def _running_window_writer(store_root: str, table: str, finish) -> Callable[[DataFrame, int], None]:
+def _running_window_writer(store_root: str, table: str, finish, write_table) -> Callable[[DataFrame, int], None]:
     """Update-mode writer: keep partials per key, re-finish the touched windows."""
     key = PARTIAL_KEYS.get(table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if key is None:
-            write_metric_table(batch, store_root, table)
+            write_table(batch, table)
             return
         partial_path = os.path.join(store_root, "_partials", table)
         if not upsert_day_partitioned(batch, partial_path, key, key):
@@ -111,7 +120,7 @@ def _running_window_writer(store_root: str, table: str, finish) -> Callable[[Dat
         spark = batch.sparkSession
         touched = batch.select("window_start").distinct()
         partials = spark.read.parquet(partial_path).join(touched, "window_start", "left_semi").drop("day")
-        write_metric_table(finish(partials), store_root, table)
+        write_table(finish(partials), table)
 
     return write
 
@@ -125,8 +134,15 @@ def start_order_metrics(
     watermark: str = "5 minutes",
     available_now: bool = False,
     trigger_seconds: int = 5,
+    write_table: Callable[[DataFrame, str], None] | None = None,
 ) -> list:
-    """Start one streaming query per metric table; returns the StreamingQuery list."""
+    """Start one streaming query per metric table; returns the StreamingQuery list.
+
+    ``write_table(rows, table)`` stores finished rows; by default the metric
+    store under ``store_root`` (which also keeps the processing-clock
+    partials).  ``sinks.jdbc_metric_writer`` appends to a database instead.
+    """
+    write_table = write_table or store_writer(store_root)
     paid = paid_wide_stream(raw_wide)
     if clock == "event":
         time_col, mode, writer_for = "event_ts", "append", _closed_window_writer
@@ -140,7 +156,7 @@ def start_order_metrics(
     for table, (stream, finish) in metric_plans(paid, time_col).items():
         writer = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(writer_for(store_root, table, finish))
+            .foreachBatch(writer_for(store_root, table, finish, write_table))
             .option("checkpointLocation", os.path.join(checkpoint_root, table))
             .queryName(f"{table}_{clock}_{os.path.basename(checkpoint_root.rstrip('/'))}")
         )

@@ -165,3 +165,26 @@ def test_growth_figures_are_null_without_an_earlier_period(spark, tmp_path):
     assert dashboard.today_sales(spark, base, as_of="2026-03-15 01:00:00").first().total_sales == Decimal("0.00")
     assert dashboard.today_avg_order_price(spark, base, as_of="2026-03-15 01:00:00").first().avg_order_price is None
     assert dashboard.current_order_rate(spark, base).first().current_order_rate == 4
+
+
+def test_metrics_job_takes_another_table_writer_and_console_sink_runs(spark, base, tmp_path):
+    from orderlake.sources.topics import stream_topic_files
+    from orderlake.streaming.sinks import start_console_sink
+
+    out = tmp_path / "tables"
+
+    def write_table(rows, table):
+        rows.write.mode("append").parquet(str(out / table))
+
+    queries = metrics_job.start_order_metrics(
+        spark, stream_topic_files(spark, os.path.join(base, "wide_msgs.parquet")), str(tmp_path / "store"),
+        str(tmp_path / "cp"), available_now=True, write_table=write_table,
+    )
+    for q in queries:
+        q.awaitTermination()
+    got = spark.read.parquet(str(out / "metrics_city"))
+    assert got.count() > 0 and got.exceptAll(metrics.city_spend(spark, base)).count() == 0
+    console = start_console_sink(stream_topic_files(spark, os.path.join(base, "order_msgs.parquet")).limit(0)
+                                 .select("offset"), "order_msgs_console", str(tmp_path / "console"))
+    console.processAllAvailable()
+    console.stop()
