@@ -11,6 +11,7 @@ archived topics, e.g. to backfill or to audit the live job.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +24,30 @@ from orderlake.operators.metrics import order_totals
 from orderlake.functions.messages import parse_messages
 from orderlake.operators.validate import line_rule, order_rule, valid_order_lines, valid_orders
 from orderlake.schemas import LINE_FIELDS, ORDER_FIELDS
-from orderlake.session import use_utc
+from orderlake.session import scratch_path, use_utc
 from orderlake.sources.archive import LINE_TOPIC, ORDER_TOPIC, WIDE_TOPIC, read_table, read_topic
 
 
+def stage_table(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` once as Parquet under the checkpoint root and read them back.
+
+    Used for inputs that later stages scan several times: the JSON is parsed
+    once, later scans read pruned columns, and the lineage is cut.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 @dataclass
 class CleansingFlow:
-    """Every stage of the cleansing flow over given raw topics and dimensions."""
+    """Every stage of the cleansing flow over given raw topics and dimensions.
+
+    Each stage is built once per flow.  With ``staged``, the decoded and
+    validated headers and lines are written once (see :func:`stage_table`)
+    before deduplication, which reads them several times.
+    """
 
     raw_orders: DataFrame
     raw_lines: DataFrame
@@ -38,40 +56,43 @@ class CleansingFlow:
     ttl_seconds: int = 3600
     lower_seconds: int = 5
     upper_seconds: int = 5
+    staged: bool = False
 
-    @property
+    @cached_property
     def decoded_orders(self) -> DataFrame:
         return decode_orders(self.raw_orders)
 
-    @property
+    @cached_property
     def valid_orders(self) -> DataFrame:
-        return valid_orders(self.decoded_orders)
+        rows = valid_orders(self.decoded_orders)
+        return stage_table(rows, "valid-orders") if self.staged else rows
 
-    @property
+    @cached_property
     def orders(self) -> DataFrame:
         return dedup_orders(self.valid_orders, self.ttl_seconds)
 
-    @property
+    @cached_property
     def decoded_lines(self) -> DataFrame:
         return decode_order_lines(self.raw_lines)
 
-    @property
+    @cached_property
     def valid_lines(self) -> DataFrame:
-        return valid_order_lines(self.decoded_lines)
+        rows = valid_order_lines(self.decoded_lines)
+        return stage_table(rows, "valid-lines") if self.staged else rows
 
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
         return dedup_order_lines(self.valid_lines, self.ttl_seconds)
 
-    @property
+    @cached_property
     def joined(self) -> DataFrame:
         return order_line_interval_join(self.orders, self.lines, self.lower_seconds, self.upper_seconds)
 
-    @property
+    @cached_property
     def with_user(self) -> DataFrame:
         return enrich_user(self.joined, self.user_info)
 
-    @property
+    @cached_property
     def wide(self) -> DataFrame:
         return enrich_product(self.with_user, self.product_info)
 
@@ -84,6 +105,7 @@ def archived_flow(spark: SparkSession, base_dir: str) -> CleansingFlow:
         raw_lines=read_topic(spark, base_dir, LINE_TOPIC),
         user_info=read_table(spark, base_dir, "user_info"),
         product_info=read_table(spark, base_dir, "product_info"),
+        staged=True,
     )
 
 
