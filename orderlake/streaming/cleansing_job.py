@@ -121,21 +121,32 @@ def run_order_cleansing(
     """Process everything currently in the topic folders, then stop.
 
     ``orders_path`` and ``lines_path`` hold Parquet files of topic envelopes;
-    dimensions are Parquet tables read again for every micro-batch.
+    dimensions are Parquet tables read again for every micro-batch.  The inner
+    join emits each pair as soon as it matches, so the run skips the trailing
+    batch that would only evict state; the next run evicts it instead.
     """
     use_utc(spark)
-    query = start_order_cleansing(
-        spark,
-        stream_topic_files(spark, orders_path),
-        stream_topic_files(spark, lines_path),
-        lambda: spark.read.parquet(users_path),
-        lambda: spark.read.parquet(products_path),
-        publish_to_files(sink_path),
-        checkpoint,
-        available_now=True,
-        watermark=watermark,
-        dedup_buckets=dedup_buckets,
-    )
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        query = start_order_cleansing(
+            spark,
+            stream_topic_files(spark, orders_path),
+            stream_topic_files(spark, lines_path),
+            lambda: spark.read.parquet(users_path),
+            lambda: spark.read.parquet(products_path),
+            publish_to_files(sink_path),
+            checkpoint,
+            available_now=True,
+            watermark=watermark,
+            dedup_buckets=dedup_buckets,
+        )
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
