@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.timecols import floor_div
+from orderlake.session import checkpoint_root
 
 _MICROS = 1_000_000
 # Keys with more rows than this (after collapsing copies) are never gathered into one row.
@@ -48,11 +49,14 @@ def keep_first_within(
     ttl = ttl_seconds * _MICROS
     cols = rows.columns
     ts_us = F.unix_micros(F.col("event_ts"))
+    checkpoint_root(rows.sparkSession)
+    # One row per key; pinned once so every branch below (and the check for
+    # large keys) reads it instead of aggregating the input again.
     per_key = rows.groupBy(key).agg(
         F.min_by(F.struct(*cols), _order_key()).alias("first"),
         (F.max(ts_us) - F.min(ts_us)).alias("span_us"),
         F.count(F.lit(1)).alias("n"),
-    )
+    ).checkpoint()
     short = per_key.where(F.col("span_us") < ttl).select("first.*")
     long_keys = per_key.where(F.col("span_us") >= ttl).select(key, "n")
     long_rows = rows.join(long_keys.select(key), key, "left_semi")
