@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import money_sum, truncated_ratio
+from orderlake.functions.timecols import floor_to
 from orderlake.schemas import BRAND_TOP_COLUMNS, CATEGORY_TOP_COLUMNS, MONEY
 
 # (window_type label, window length in minutes) of the time-window table.
@@ -49,12 +50,15 @@ def window_totals(paid: DataFrame, label: str, minutes: int, time_col: str = "ev
 def time_window_metrics(paid: DataFrame, time_col: str = "event_ts", grains=TIME_WINDOW_GRAINS) -> DataFrame:
     """The time-window table: totals at 1 minute, 5 minutes and 1 hour.
 
-    Paid lines are aggregated once to the finest grain; coarser grains roll up
-    those partial totals (count, sum and max all re-aggregate exactly), so the
-    line data is scanned and shuffled once for all three grains.
+    Paid lines are aggregated once to the finest grain; each of those partial
+    rows (count, sum and max re-aggregate exactly) is then fanned out to the
+    window it belongs to at every grain and reduced in one more aggregation.
+    The line data is scanned and shuffled once for all grains.
     """
     grains = sorted(grains, key=lambda g: g[1])
-    finest_label, finest = grains[0]
+    finest = grains[0][1]
+    if any(minutes % finest for _, minutes in grains):
+        raise ValueError("every grain must be a multiple of the finest grain")
     base = (
         paid.where(F.col("detail_amount").isNotNull())
         .groupBy(_window(time_col, finest).alias("w"))
@@ -63,32 +67,38 @@ def time_window_metrics(paid: DataFrame, time_col: str = "event_ts", grains=TIME
             F.sum("detail_amount").alias("total"),
             F.max("detail_amount").alias("top"),
         )
-        .select(F.col("w.start").alias("bucket_start"), "n", "total", "top")
-    )
-    parts = []
-    for label, minutes in grains:
-        if minutes % finest:
-            raise ValueError("every grain must be a multiple of the finest grain")
-        rolled = base.groupBy(_window("bucket_start", minutes).alias("w")).agg(
-            F.sum("n").alias("order_count"),
-            F.sum("total").cast(MONEY).alias("total_amount"),
-            F.max("top").cast(MONEY).alias("max_amount"),
-        )
-        parts.append(
-            rolled.select(
-                F.lit(label).alias("window_type"),
-                F.col("w.start").alias("window_start"),
-                F.col("w.end").alias("window_end"),
-                "order_count",
-                "total_amount",
-                truncated_ratio(F.col("total_amount"), F.col("order_count")).alias("avg_amount"),
-                "max_amount",
+    )
+    fanned = base.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(label).alias("window_type"),
+                        floor_to(F.col("w.start"), minutes * 60).alias("window_start"),
+                        F.lit(minutes).alias("minutes"),
+                    )
+                    for label, minutes in grains
+                ]
             )
-        )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        ).alias("g"),
+        "n",
+        "total",
+        "top",
+    )
+    rolled = fanned.groupBy("g.window_type", "g.window_start", "g.minutes").agg(
+        F.sum("n").alias("order_count"),
+        F.sum("total").cast(MONEY).alias("total_amount"),
+        F.max("top").cast(MONEY).alias("max_amount"),
+    )
+    return rolled.select(
+        "window_type",
+        "window_start",
+        (F.col("window_start") + F.make_dt_interval(mins=F.col("minutes"))).alias("window_end"),
+        "order_count",
+        "total_amount",
+        truncated_ratio(F.col("total_amount"), F.col("order_count")).alias("avg_amount"),
+        "max_amount",
+    )
 
 
 def rank_top(partials: DataFrame, name: str, n: int) -> DataFrame:
