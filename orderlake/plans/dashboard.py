@@ -325,7 +325,7 @@ def category_sales_last_hour(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_
     )
 
 
-def _newest_window(rows: DataFrame) -> DataFrame:
+def latest_window(rows: DataFrame) -> DataFrame:
     """Rows whose window_end is the table's greatest (a one-row, broadcast semi-join)."""
     newest = rows.agg(F.max("window_end").alias("newest_end"))
     return rows.join(F.broadcast(newest), F.col("window_end") == F.col("newest_end"), "left_semi")
@@ -342,7 +342,7 @@ LIMIT 10
 
 def latest_category_ranking(spark: SparkSession, base_dir: str, limit: int = 10) -> DataFrame:
     """The stored category ranking of the newest window, by rank."""
-    rows = _newest_window(_table(spark, base_dir, "metrics_category_top"))
+    rows = latest_window(_table(spark, base_dir, "metrics_category_top"))
     return rows.orderBy("rank", "category", "create_time").limit(limit).select(
         "category", "sales_amount", "sales_count"
     )
@@ -359,7 +359,7 @@ LIMIT 10
 
 def latest_brand_ranking(spark: SparkSession, base_dir: str, limit: int = 10) -> DataFrame:
     """The first ten of the stored brand ranking of the newest window."""
-    rows = _newest_window(_table(spark, base_dir, "metrics_brand_top"))
+    rows = latest_window(_table(spark, base_dir, "metrics_brand_top"))
     return rows.orderBy("rank", "brand", "create_time").limit(limit).select("brand", "sales_amount", "sales_count")
 
 
@@ -374,7 +374,7 @@ ORDER BY user_level
 
 def latest_user_level_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spending by user level in the newest stored window, labelled 'Level N'."""
-    rows = _newest_window(_table(spark, base_dir, "metrics_user_level"))
+    rows = latest_window(_table(spark, base_dir, "metrics_user_level"))
     return rows.orderBy("user_level").select(
         F.concat(F.lit("Level "), F.col("user_level").cast("string")).alias("level_name"),
         "order_count",

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.functions.timecols import utc_day_key
 from orderlake.operators.decode import decode_wide
 from orderlake.operators.metrics import (
     TIME_WINDOW_GRAINS,
@@ -118,8 +119,9 @@ def _running_window_writer(store_root: str, table: str, finish, write_table) ->
         if not upsert_day_partitioned(batch, partial_path, key, key):
             return
         spark = batch.sparkSession
-        touched = batch.select("window_start").distinct()
-        partials = spark.read.parquet(partial_path).join(touched, "window_start", "left_semi").drop("day")
+        # Joining on the partition column lets Spark prune to the touched days.
+        touched = batch.select(utc_day_key(F.col("window_start")).alias("day"), "window_start").distinct()
+        partials = spark.read.parquet(partial_path).join(touched, ["day", "window_start"], "left_semi").drop("day")
         write_table(finish(partials), table)
 
     return write
