@@ -188,3 +188,17 @@ def test_metrics_job_takes_another_table_writer_and_console_sink_runs(spark, bas
                                  .select("offset"), "order_msgs_console", str(tmp_path / "console"))
     console.processAllAvailable()
     console.stop()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_encoded_wide_messages_decode_back_exactly(spark, folder):
+    from orderlake.operators.decode import decode_wide
+
+    base_dir = str(data_root() / folder)
+    encoded = cleansing.encoded_wide_messages(spark, base_dir)
+    envelope = encoded.select("value", F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+                              F.col("event_ts").alias("timestamp"))
+    back = decode_wide(envelope)
+    original = cleansing.decoded_wide(spark, base_dir)
+    assert back.count() == original.count() == encoded.count()
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
