@@ -30,25 +30,30 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions.timecols import utc_day_key
+from orderlake.functions.timecols import timestamp_literal, utc_day_key
 from orderlake.operators.decode import decode_wide
 from orderlake.operators.metrics import (
     TIME_WINDOW_GRAINS,
+    brand_top,
     buyer_partials,
+    category_top,
     city_metrics,
     finish_brand_top,
     finish_category_top,
     finish_user_level,
     sales_partials,
+    time_window_metrics,
+    user_level_metrics,
     window_totals,
 )
 from orderlake.operators.validate import paid_lines
-from orderlake.schemas import TIME_WINDOW_COLUMNS
+from orderlake.schemas import ENVELOPE, TIME_WINDOW_COLUMNS
 from orderlake.session import scratch_path, use_utc
 from orderlake.sources.archive import WIDE_TOPIC, table_path
 from orderlake.sources.metric_store import (
@@ -73,6 +78,11 @@ def paid_wide_stream(raw_wide: DataFrame) -> DataFrame:
     return paid_lines(decode_wide(raw_wide).where(F.col("order_status").isNotNull()))
 
 
+def metric_plans_tables() -> list[str]:
+    """Stored table names, in the order :func:`metric_plans` and the started queries use."""
+    return ["metrics_time_window", "metrics_category_top", "metrics_user_level", "metrics_city", "metrics_brand_top"]
+
+
 def metric_plans(paid: DataFrame, time_col: str) -> dict[str, tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
     """Per stored table: the streaming aggregate and the step that finishes a batch of it."""
     windows = [window_totals(paid, label, minutes, time_col) for label, minutes in TIME_WINDOW_GRAINS]
@@ -169,6 +179,55 @@ def start_order_metrics(
     return queries
 
 
+def _final_watermark(query) -> datetime:
+    """The event-time watermark a finished query reached (the epoch if it set none)."""
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    if not mark:
+        return datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return datetime.fromisoformat(mark.replace("Z", "+00:00"))
+
+
+# Longest window of each table, in minutes: rows of windows ending after a
+# watermark W have event times after W minus this.
+_LONGEST_WINDOW = {
+    "metrics_time_window": max(m for _, m in TIME_WINDOW_GRAINS),
+    "metrics_category_top": 5,
+    "metrics_user_level": 5,
+    "metrics_city": 5,
+    "metrics_brand_top": 5,
+}
+
+
+def batch_metric_tables(paid: DataFrame) -> dict[str, DataFrame]:
+    """The five tables over a batch of paid lines, by stored table name."""
+    return {
+        "metrics_time_window": time_window_metrics(paid),
+        "metrics_category_top": category_top(paid),
+        "metrics_user_level": user_level_metrics(paid),
+        "metrics_city": city_metrics(paid),
+        "metrics_brand_top": brand_top(paid),
+    }
+
+
+def drain_open_windows(
+    spark: SparkSession, raw_wide: DataFrame, watermarks: dict, write_table: Callable[[DataFrame, str], None]
+) -> None:
+    """Write the windows a bounded input leaves open once it is exhausted.
+
+    For each table, the windows ending after the query's final watermark are
+    computed from the input rows that can fall in them and written with the
+    same key upserts; if the stream later continues from its checkpoint, its
+    own rows for those windows replace these.
+    """
+    paid = paid_wide_stream(raw_wide)
+    for table, mark in watermarks.items():
+        since = mark - timedelta(minutes=_LONGEST_WINDOW[table])
+        recent = paid.where(F.col("event_ts") >= timestamp_literal(since))
+        rows = batch_metric_tables(recent)[table].where(F.col("window_end") > timestamp_literal(mark))
+        write_table(rows, table)
+
+
 def run_order_metrics(
     spark: SparkSession,
     wide_path: str,
@@ -176,8 +235,14 @@ def run_order_metrics(
     checkpoint_root: str,
     clock: str = "event",
     watermark: str = "5 minutes",
+    drain: bool = False,
 ) -> None:
-    """Process everything currently in the wide topic folder, then stop."""
+    """Process everything currently in the wide topic folder, then stop.
+
+    With ``drain`` (event clock), the topic is treated as a finished, bounded
+    input: windows still open at the end are written too (see
+    :func:`drain_open_windows`).
+    """
     use_utc(spark)
     queries = start_order_metrics(
         spark, stream_topic_files(spark, wide_path), store_root, checkpoint_root, clock, watermark, available_now=True
@@ -187,6 +252,11 @@ def run_order_metrics(
     for q in queries:
         if q.exception() is not None:
             raise q.exception()
+    if drain and clock == "event":
+        tables = list(metric_plans_tables())
+        marks = {table: _final_watermark(q) for table, q in zip(tables, queries)}
+        raw = spark.read.schema(ENVELOPE).parquet(wide_path)
+        drain_open_windows(spark, raw, marks, store_writer(store_root))
 
 
 def _stored_time_windows(spark: SparkSession, store_root: str) -> DataFrame:
@@ -209,12 +279,16 @@ def _stored_time_windows(spark: SparkSession, store_root: str) -> DataFrame:
 def replay_order_metrics(spark: SparkSession, base_dir: str, clock: str = "event") -> DataFrame:
     """Replay the archived wide topic through the metrics job into a fresh store.
 
-    Returns the stored time-window rows: with the event clock, every window
-    closed by the end of the replay.
+    The archive is a finished input, so with the event clock the replay drains
+    it: windows closed by the watermark are written by the stream, and those
+    still open when the archive runs out are written at the end.  Returns the
+    stored time-window rows.
     """
     run_dir = scratch_path(spark, f"order-metrics-{clock}")
     store = os.path.join(run_dir, "store")
-    run_order_metrics(spark, table_path(base_dir, WIDE_TOPIC), store, os.path.join(run_dir, "checkpoints"), clock)
+    run_order_metrics(
+        spark, table_path(base_dir, WIDE_TOPIC), store, os.path.join(run_dir, "checkpoints"), clock, drain=True
+    )
     return _stored_time_windows(spark, store)
 
 

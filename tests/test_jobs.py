@@ -109,6 +109,22 @@ def test_metrics_stream_writes_closed_windows_once(spark, base, tmp_path):
         assert got.count() > 0 and got.exceptAll(finished).count() == 0, table
 
 
+def test_metrics_replay_drains_a_finished_topic(spark, base, tmp_path):
+    store = str(tmp_path / "store")
+    metrics_job.run_order_metrics(spark, os.path.join(base, "wide_msgs.parquet"), store, str(tmp_path / "cp"),
+                                  drain=True)
+    for table, batch in (
+        ("metrics_time_window", metrics.time_windows(spark, base)),
+        ("metrics_category_top", metrics.category_ranking(spark, base)),
+        ("metrics_user_level", metrics.user_level_spend(spark, base)),
+        ("metrics_city", metrics.city_spend(spark, base)),
+        ("metrics_brand_top", metrics.brand_ranking(spark, base)),
+    ):
+        got = read_metric_table(spark, store, table).drop("create_time", "day")
+        assert got.count() == batch.count(), table
+        assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0, table
+
+
 def test_processing_clock_puts_a_replay_in_current_windows(spark, base, tmp_path):
     store = str(tmp_path / "store")
     metrics_job.run_order_metrics(spark, os.path.join(base, "wide_msgs.parquet"), store, str(tmp_path / "cp"),
