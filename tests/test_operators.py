@@ -298,3 +298,19 @@ def test_dedup_of_keys_too_large_to_gather_matches_brute_force(spark):
     for limit in (5, 1_000_000):
         got = sorted(tuple(r) for r in keep_first_within(frame, "k", fold_limit=limit).collect())
         assert got == want, limit
+
+
+def test_behind_seconds_across_offset_chunks_matches_brute_force(spark):
+    from orderlake.plans.feeds import behind_seconds
+
+    rng = random.Random(3)
+    rows = [("v", p, o, T0 + dt.timedelta(seconds=rng.uniform(0, 600))) for p in range(3) for o in range(40)]
+    rows += rows[:10]  # whole-row copies share partition and offset
+    frame = spark.createDataFrame(rows, ENVELOPE)
+    got = sorted((r.partition, r.offset, round(r.behind, 6)) for r in behind_seconds(frame, chunk=7).collect())
+    want = []
+    for _, p, o, ts in rows:
+        earlier = [t for _, q, k, t in rows if q == p and k < o]
+        gap = max([(max(earlier) - ts).total_seconds(), 0]) if earlier else 0
+        want.append((p, o, round(gap, 6)))
+    assert got == sorted(want)

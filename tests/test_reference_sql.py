@@ -4,7 +4,7 @@ import pytest
 
 from conftest import data_root, duck_for
 from compare import assert_same_rows
-from orderlake.plans import cleansing, cleansing_sql, dashboard, metrics, metrics_sql
+from orderlake.plans import cleansing, cleansing_sql, dashboard, feeds, metrics, metrics_sql
 
 # (label, query function, reference SQL, rows ordered)
 CASES = [
@@ -64,6 +64,7 @@ CASES = [
     ("metric_store_reconciliation", dashboard.metric_store_reconciliation,
      dashboard.METRIC_STORE_RECONCILIATION_SQL, False),
     ("repeated_time_windows", dashboard.repeated_time_windows, dashboard.REPEATED_TIME_WINDOWS_SQL, False),
+    ("topic_lateness", feeds.topic_lateness, feeds.TOPIC_LATENESS_SQL, False),
 ]
 
 
