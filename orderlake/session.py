@@ -57,3 +57,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+class SessionConf:
+    """Set session options for the block, restoring the previous values after.
+
+    Structured Streaming copies the session's options when a query starts, so
+    options set around ``start()`` apply to that query only; the number of
+    shuffle partitions then fixes its state partitions for the life of its
+    checkpoint.
+    """
+
+    def __init__(self, spark: SparkSession, options: dict):
+        self.spark = spark
+        self.options = {k: v for k, v in options.items() if v is not None}
+        self.previous = {}
+
+    def __enter__(self):
+        for key, value in self.options.items():
+            self.previous[key] = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, str(value))
+        return self
+
+    def __exit__(self, *exc):
+        for key, value in self.previous.items():
+            if value is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, value)
+        return False

@@ -29,7 +29,7 @@ from orderlake.operators.enrich import enrich_product, enrich_user
 from orderlake.operators.interval_join import order_line_interval_join
 from orderlake.operators.validate import valid_order_lines, valid_orders
 from orderlake.schemas import WIDE_COLUMNS
-from orderlake.session import scratch_path, use_utc
+from orderlake.session import SessionConf, scratch_path, use_utc
 from orderlake.sources.archive import LINE_TOPIC, ORDER_TOPIC, table_path
 from orderlake.sources.topics import stream_topic_files
 from orderlake.streaming.dedup import REPLAY_BUCKETS, STATE_STORE_CONF, keep_first_within_stream
@@ -117,6 +117,7 @@ def run_order_cleansing(
     checkpoint: str,
     watermark: str = "1 hour",
     dedup_buckets: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Process everything currently in the topic folders, then stop.
 
@@ -124,12 +125,12 @@ def run_order_cleansing(
     dimensions are Parquet tables read again for every micro-batch.  The inner
     join emits each pair as soon as it matches, so the run skips the trailing
     batch that would only evict state; the next run evicts it instead.
+    ``state_partitions`` sets the state partitions of a new checkpoint
+    (default: the session's shuffle partitions).
     """
     use_utc(spark)
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
+    options = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", "spark.sql.shuffle.partitions": state_partitions}
+    with SessionConf(spark, options):
         query = start_order_cleansing(
             spark,
             stream_topic_files(spark, orders_path),
@@ -142,11 +143,6 @@ def run_order_cleansing(
             watermark=watermark,
             dedup_buckets=dedup_buckets,
         )
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -178,5 +174,6 @@ def replay_order_cleansing(spark: SparkSession, base_dir: str) -> DataFrame:
         sink,
         os.path.join(run_dir, "checkpoint"),
         dedup_buckets=REPLAY_BUCKETS,
+        state_partitions=spark.sparkContext.defaultParallelism,
     )
     return read_published_wide(spark, sink)

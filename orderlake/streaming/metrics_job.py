@@ -54,7 +54,7 @@ from orderlake.operators.metrics import (
 )
 from orderlake.operators.validate import paid_lines
 from orderlake.schemas import ENVELOPE, TIME_WINDOW_COLUMNS
-from orderlake.session import scratch_path, use_utc
+from orderlake.session import SessionConf, scratch_path, use_utc
 from orderlake.sources.archive import WIDE_TOPIC, table_path
 from orderlake.sources.metric_store import (
     metric_table_path,
@@ -236,17 +236,21 @@ def run_order_metrics(
     clock: str = "event",
     watermark: str = "5 minutes",
     drain: bool = False,
+    state_partitions: int | None = None,
 ) -> None:
     """Process everything currently in the wide topic folder, then stop.
 
     With ``drain`` (event clock), the topic is treated as a finished, bounded
     input: windows still open at the end are written too (see
-    :func:`drain_open_windows`).
+    :func:`drain_open_windows`).  ``state_partitions`` sets the state
+    partitions of new checkpoints (default: the session's shuffle partitions).
     """
     use_utc(spark)
-    queries = start_order_metrics(
-        spark, stream_topic_files(spark, wide_path), store_root, checkpoint_root, clock, watermark, available_now=True
-    )
+    with SessionConf(spark, {"spark.sql.shuffle.partitions": state_partitions}):
+        queries = start_order_metrics(
+            spark, stream_topic_files(spark, wide_path), store_root, checkpoint_root, clock, watermark,
+            available_now=True,
+        )
     for q in queries:
         q.awaitTermination()
     for q in queries:
@@ -281,13 +285,15 @@ def replay_order_metrics(spark: SparkSession, base_dir: str, clock: str = "event
 
     The archive is a finished input, so with the event clock the replay drains
     it: windows closed by the watermark are written by the stream, and those
-    still open when the archive runs out are written at the end.  Returns the
-    stored time-window rows.
+    still open when the archive runs out are written at the end.  The fresh
+    checkpoints get one state partition per core.  Returns the stored
+    time-window rows.
     """
     run_dir = scratch_path(spark, f"order-metrics-{clock}")
     store = os.path.join(run_dir, "store")
     run_order_metrics(
-        spark, table_path(base_dir, WIDE_TOPIC), store, os.path.join(run_dir, "checkpoints"), clock, drain=True
+        spark, table_path(base_dir, WIDE_TOPIC), store, os.path.join(run_dir, "checkpoints"), clock, drain=True,
+        state_partitions=spark.sparkContext.defaultParallelism,
     )
     return _stored_time_windows(spark, store)
 
