@@ -41,21 +41,15 @@ def dimension_misses(joined: DataFrame, user_info: DataFrame, product_info: Data
 
     Products are only checked for rows whose user was found, as the lookups
     run in that order.  Columns: dimension ('user' or 'product'), key,
-    line_count.
+    line_count.  One pass: each joined row is flagged by left joins to the
+    distinct dimension keys, and the misses are counted in one aggregation.
     """
-    users = user_info.select("user_id")
-    products = product_info.select("product_id")
-    user_misses = (
-        joined.join(users, "user_id", "left_anti")
-        .groupBy(F.col("user_id").alias("key"))
-        .agg(F.count(F.lit(1)).alias("line_count"))
-        .select(F.lit("user").alias("dimension"), "key", "line_count")
-    )
-    product_misses = (
-        joined.join(users, "user_id", "left_semi")
-        .join(products, "product_id", "left_anti")
-        .groupBy(F.col("product_id").alias("key"))
-        .agg(F.count(F.lit(1)).alias("line_count"))
-        .select(F.lit("product").alias("dimension"), "key", "line_count")
-    )
-    return user_misses.unionByName(product_misses)
+    users = user_info.select("user_id").distinct().withColumn("user_found", F.lit(True))
+    products = product_info.select("product_id").distinct().withColumn("product_found", F.lit(True))
+    flagged = joined.select("user_id", "product_id").join(users, "user_id", "left").join(products, "product_id", "left")
+    user_missing = F.col("user_found").isNull()
+    misses = flagged.select(
+        F.when(user_missing, F.lit("user")).when(F.col("product_found").isNull(), F.lit("product")).alias("dimension"),
+        F.when(user_missing, F.col("user_id")).otherwise(F.col("product_id")).alias("key"),
+    ).where(F.col("dimension").isNotNull())
+    return misses.groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("line_count"))

@@ -13,7 +13,9 @@ from orderlake.operators.metrics import (
     category_top,
     category_trend,
     city_metrics,
+    finish_category_top,
     product_top,
+    sales_partials,
     time_window_metrics,
     user_level_metrics,
     window_totals,
@@ -22,7 +24,7 @@ from orderlake.functions.timecols import timestamp_literal
 from orderlake.operators.validate import paid_lines
 from orderlake.plans.cleansing import archived_flow
 from orderlake.plans.snapshot import SNAPSHOT_AS_OF
-from orderlake.session import use_utc
+from orderlake.session import checkpoint_root, use_utc
 from orderlake.sources.archive import WIDE_TOPIC, read_topic
 
 
@@ -73,7 +75,10 @@ def latest_window_category_top(wide: DataFrame, n: int = 10) -> DataFrame:
 
     Columns: window_start, rank, category, sales_amount, sales_count.
     """
-    ranked = category_top(paid_lines(wide), n=n)
+    # The per-window category totals are small; pin them once so the wide
+    # lines are computed once for both the ranking and the newest window.
+    checkpoint_root(wide.sparkSession)
+    ranked = finish_category_top(sales_partials(paid_lines(wide), "category").checkpoint(), n)
     newest = ranked.agg(F.max("window_end").alias("newest_end"))
     return (
         ranked.join(newest, F.col("window_end") == F.col("newest_end"), "left_semi")
