@@ -1,4 +1,7 @@
-"""Streaming jobs, stores and reports: streams equal batch, restarts and replays add nothing."""
+"""Streaming jobs, stores and reports: streams equal batch, restarts and replays add nothing.
+
+Rows built inside these tests (not read from the test tables) are made up for the tests.
+"""
 
 import datetime as dt
 import os

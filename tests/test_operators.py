@@ -1,4 +1,7 @@
-"""Operators on small rows built here, including odd ones, against hand-worked or brute-force results."""
+"""Operators on small rows built here, including odd ones, against hand-worked or brute-force results.
+
+All names, ids, cities and messages in these rows are made up for the tests.
+"""
 
 import datetime as dt
 import json
