@@ -33,3 +33,16 @@ def jdbc_metric_writer(
         jdbc_append(rows.select(*columns), url, table, properties, batch_size, retries)
 
     return write
+
+
+def rows_dropped_by_watermark(query) -> int:
+    """Rows a streaming query's stateful operators dropped as late, over its recent progress.
+
+    Compare with ``plans.feeds.topic_lateness`` when choosing a watermark
+    delay: rows further behind than the delay are dropped here.
+    """
+    return sum(
+        op.get("numRowsDroppedByWatermark", 0) or 0
+        for progress in query.recentProgress
+        for op in progress.get("stateOperators", [])
+    )

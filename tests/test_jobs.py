@@ -221,3 +221,21 @@ def test_encoded_wide_messages_decode_back_exactly(spark, folder):
     original = cleansing.decoded_wide(spark, base_dir)
     assert back.count() == original.count() == encoded.count()
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_rows_behind_the_watermark_are_dropped_and_reported(spark, base, tmp_path):
+    from orderlake.sources.topics import stream_topic_files
+    from orderlake.streaming.sinks import rows_dropped_by_watermark
+
+    chunks = _split_by_time(spark, base, "wide_msgs", str(tmp_path / "wc"), 3)
+    topic = str(tmp_path / "wide")
+    store, cp = str(tmp_path / "store"), str(tmp_path / "cp")
+    dropped = 0
+    for i, chunk in ((3, chunks[2]), (1, chunks[0])):  # newest third first, then the oldest
+        _move_in(spark, chunk, topic, f"w{i}")
+        queries = metrics_job.start_order_metrics(spark, stream_topic_files(spark, topic), store, cp,
+                                                  available_now=True)
+        for q in queries:
+            q.awaitTermination()
+        dropped += sum(rows_dropped_by_watermark(q) for q in queries)
+    assert dropped > 0
