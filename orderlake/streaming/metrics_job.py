@@ -60,8 +60,8 @@ from orderlake.sources.metric_store import (
     metric_table_path,
     read_metric_table,
     upsert_day_partitioned,
+    path_exists,
     write_metric_table,
-    _exists,
 )
 from orderlake.sources.topics import stream_topic_files
 
@@ -78,9 +78,8 @@ def paid_wide_stream(raw_wide: DataFrame) -> DataFrame:
     return paid_lines(decode_wide(raw_wide).where(F.col("order_status").isNotNull()))
 
 
-def metric_plans_tables() -> list[str]:
-    """Stored table names, in the order :func:`metric_plans` and the started queries use."""
-    return ["metrics_time_window", "metrics_category_top", "metrics_user_level", "metrics_city", "metrics_brand_top"]
+# Stored tables in the order their queries are built and started.
+TABLE_ORDER = ["metrics_time_window", "metrics_category_top", "metrics_user_level", "metrics_city", "metrics_brand_top"]
 
 
 def metric_plans(paid: DataFrame, time_col: str) -> dict[str, tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
@@ -89,7 +88,7 @@ def metric_plans(paid: DataFrame, time_col: str) -> dict[str, tuple[DataFrame, C
     totals = windows[0]
     for w in windows[1:]:
         totals = totals.unionByName(w)
-    return {
+    plans = {
         "metrics_time_window": (totals, lambda df: df),
         "metrics_category_top": (sales_partials(paid, "category", 5, time_col), finish_category_top),
         "metrics_user_level": (buyer_partials(paid, 5, time_col), finish_user_level),
@@ -99,6 +98,7 @@ def metric_plans(paid: DataFrame, time_col: str) -> dict[str, tuple[DataFrame, C
             finish_brand_top,
         ),
     }
+    return {table: plans[table] for table in TABLE_ORDER}
 
 
 def store_writer(store_root: str) -> Callable[[DataFrame, str], None]:
@@ -257,14 +257,13 @@ def run_order_metrics(
         if q.exception() is not None:
             raise q.exception()
     if drain and clock == "event":
-        tables = list(metric_plans_tables())
-        marks = {table: _final_watermark(q) for table, q in zip(tables, queries)}
+        marks = {table: _final_watermark(q) for table, q in zip(TABLE_ORDER, queries)}
         raw = spark.read.schema(ENVELOPE).parquet(wide_path)
         drain_open_windows(spark, raw, marks, store_writer(store_root))
 
 
 def _stored_time_windows(spark: SparkSession, store_root: str) -> DataFrame:
-    if not _exists(spark, metric_table_path(store_root, "metrics_time_window")):
+    if not path_exists(spark, metric_table_path(store_root, "metrics_time_window")):
         schema = T.StructType(
             [
                 T.StructField("window_type", T.StringType()),
