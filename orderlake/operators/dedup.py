@@ -18,7 +18,7 @@ Batch plan, built so that no hot key ever meets in one task unbounded:
    ``ttl`` after the last one appended.
 3. Larger keys are resolved without gathering them: each row gets a pointer
    to the first row at least ``ttl`` later (found with windows over one key
-   and one ``ttl``-long bucket at a time, plus per-bucket summaries), and the
+   and one minute at a time, plus per-minute summaries), and the
    kept rows are the pointer chain from the key's first row, enumerated by
    pointer doubling with joins on unique (key, time) ids.  This path runs only
    when such keys exist.
@@ -83,47 +83,49 @@ def _fold_whole_keys(instants: DataFrame, key: str, ttl: int, cols: list[str]) -
     return gathered.select(F.explode(kept).alias("k")).select("k.r.*").select(*cols)
 
 
-def _next_pointers(instants: DataFrame, key: str, ttl: int) -> DataFrame:
+# Width of the slices in which next-row lookups sort a key's rows.
+PROBE_SLICE_SECONDS = 60
+
+
+def _next_pointers(instants: DataFrame, key: str, ttl: int, slice_us: int = PROBE_SLICE_SECONDS * _MICROS) -> DataFrame:
     """For every instant t of a key, ``nxt``: the first instant at or after t + ttl (or NULL).
 
-    t + ttl falls in the bucket after t's own (buckets are ``ttl`` long).  The
-    first instant at or after it within that bucket is found by sorting the
-    bucket's instants together with the probes that land in it, one window per
-    key and bucket.  If there is none, the answer is the first instant of the
-    next non-empty bucket after that one, read from per-bucket summaries (one
-    row per key and bucket, so their per-key window is bounded by time, not by
-    rows).
+    The probe t + ttl falls in some slice (``slice_us`` long) of the key's
+    time line.  The first instant at or after it within that slice is found
+    by sorting the slice's instants together with the probes that land in
+    it, one window per key and slice.  Otherwise the answer is the first
+    instant of a later slice: per-slice first instants (one row per key and
+    non-empty slice) and the probed slices (one row per key and probed slice)
+    are sorted per key, newest first, and a running minimum gives each probed
+    slice the first instant of any later slice.  Those windows see slices,
+    whose number is bounded by the key's time span, not by its rows.
     """
-    with_bucket = instants.select(key, "t", floor_div(F.col("t"), ttl).alias("b"))
-    buckets = with_bucket.groupBy(key, "b").agg(F.min("t").alias("first_t"))
-    by_bucket = Window.partitionBy(key).orderBy("b")
-    summary = buckets.select(
-        key,
-        "b",
-        F.lead("b", 1).over(by_bucket).alias("b1"),
-        F.lead("first_t", 1).over(by_bucket).alias("t1"),
-        F.lead("first_t", 2).over(by_bucket).alias("t2"),
+    reals = instants.select(key, "t", floor_div(F.col("t"), slice_us).alias("s"))
+    probes = reals.select(key, F.col("t").alias("src"), (F.col("t") + ttl).alias("at")).withColumn(
+        "s", floor_div(F.col("at"), slice_us)
     )
-    # After bucket b, the first instant in a bucket at least two later.
-    fallback = summary.select(
-        key, "b", F.when(F.col("b1") == F.col("b") + 1, F.col("t2")).otherwise(F.col("t1")).alias("fallback")
+    # Within the probe's slice.
+    in_slice = Window.partitionBy(key, "s").orderBy("at", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    hits = (
+        probes.select(key, "s", "at", F.lit(0).alias("kind"), "src")
+        .unionByName(reals.select(key, "s", F.col("t").alias("at"), F.lit(1).alias("kind"), F.lit(None).cast("long").alias("src")))
+        .withColumn("hit", F.min(F.when(F.col("kind") == 1, F.col("at"))).over(in_slice))
+        .where(F.col("kind") == 0)
+        .select(key, "s", F.col("src").alias("t"), "hit")
     )
-    probes = with_bucket.select(
-        key,
-        (F.col("b") + 1).alias("b"),
-        (F.col("t") + ttl).alias("at"),
-        F.lit(0).alias("kind"),
-        F.col("t").alias("src"),
+    # First instant of any slice after the probed one.
+    firsts = reals.groupBy(key, "s").agg(F.min("t").alias("first_t")).withColumn("kind", F.lit(1))
+    probed = probes.select(key, "s").distinct().withColumn("first_t", F.lit(None).cast("long")).withColumn("kind", F.lit(0))
+    newest_first = Window.partitionBy(key).orderBy(F.col("s").desc(), F.col("kind").asc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    reals = with_bucket.select(key, "b", F.col("t").alias("at"), F.lit(1).alias("kind"), F.lit(None).cast("long").alias("src"))
-    in_bucket = Window.partitionBy(key, "b").orderBy("at", "kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    found = (
-        probes.unionByName(reals)
-        .withColumn("hit", F.min(F.when(F.col("kind") == 1, F.col("at"))).over(in_bucket))
+    later = (
+        firsts.unionByName(probed)
+        .withColumn("fallback", F.min("first_t").over(newest_first))
         .where(F.col("kind") == 0)
-        .select(key, F.col("src").alias("t"), "hit", (F.col("b") - 1).alias("b"))
+        .select(key, "s", "fallback")
     )
-    return found.join(fallback, [key, "b"], "left").select(key, "t", F.coalesce("hit", "fallback").alias("nxt"))
+    return hits.join(later, [key, "s"], "left").select(key, "t", F.coalesce("hit", "fallback").alias("nxt"))
 
 
 def _chain_large_keys(instants: DataFrame, key: str, ttl: int, cols: list[str]) -> DataFrame:

@@ -317,3 +317,22 @@ def test_behind_seconds_across_offset_chunks_matches_brute_force(spark):
         gap = max([(max(earlier) - ts).total_seconds(), 0]) if earlier else 0
         want.append((p, o, round(gap, 6)))
     assert got == sorted(want)
+
+
+def test_next_pointers_match_brute_force_with_small_slices(spark):
+    from orderlake.operators.dedup import _next_pointers
+
+    rng = random.Random(9)
+    ttl = 100
+    rows = []
+    for key in ("A", "B"):
+        times = sorted({rng.choice([rng.randint(0, 2000), rng.randint(5000, 5300)]) for _ in range(80)})
+        times += [t + ttl for t in times[:5] if t + ttl not in times]  # probes landing exactly on a row
+        rows += [(key, t) for t in sorted(set(times))]
+    instants = spark.createDataFrame(rows, "k string, t long")
+    got = sorted((r.k, r.t, r.nxt) for r in _next_pointers(instants, "k", ttl, slice_us=7).collect())
+    want = []
+    for key, t in rows:
+        later = [u for k, u in rows if k == key and u >= t + ttl]
+        want.append((key, t, min(later) if later else None))
+    assert got == sorted(want, key=lambda r: (r[0], r[1]))
