@@ -248,8 +248,8 @@ def resampled_order_trend(
 ) -> DataFrame:
     """Mean stored line count per epoch-aligned bucket of window_start, oldest first.
 
-    With ``window_type`` None every grain is mixed in, as the original chart
-    did; pass '1min' for the grain-filtered form.  The range defaults to the
+    With ``window_type`` None every grain is mixed in (the mixed-grain
+    chart); pass '1min' for the grain-filtered form.  The range defaults to the
     six hours up to ``as_of``, bounds included.
     """
     end = _instant(end or as_of)
