@@ -33,7 +33,7 @@ from orderlake.functions.timecols import floor_div
 from orderlake.session import checkpoint_root
 
 _MICROS = 1_000_000
-# Keys with more rows than this (after collapsing copies) are never gathered into one row.
+# Keys with more rows than this (counted before copies collapse, so an upper bound) are never gathered into one row.
 FOLD_LIMIT = 100_000
 
 
