@@ -239,3 +239,29 @@ def test_rows_behind_the_watermark_are_dropped_and_reported(spark, base, tmp_pat
             q.awaitTermination()
         dropped += sum(rows_dropped_by_watermark(q) for q in queries)
     assert dropped > 0
+
+
+def test_jdbc_append_retries_three_times(spark, base, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from orderlake.sources.metric_store import jdbc_append
+
+    calls = []
+
+    def failing_until(successful_call):
+        def jdbc(self, url, table, mode=None, properties=None):
+            calls.append(properties.get("batchsize"))
+            if len(calls) < successful_call:
+                raise OSError("connection refused")  # stands in for an unreachable database
+
+        return jdbc
+
+    rows = metrics.time_windows(spark, base).limit(3)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", failing_until(3))
+    jdbc_append(rows, "jdbc:example://db", "metrics_time_window")
+    assert calls == ["1000", "1000", "1000"]
+    calls.clear()
+    monkeypatch.setattr(DataFrameWriter, "jdbc", failing_until(99))
+    with pytest.raises(OSError):
+        jdbc_append(rows, "jdbc:example://db", "metrics_time_window")
+    assert len(calls) == 4
