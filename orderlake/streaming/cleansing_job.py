@@ -6,7 +6,10 @@ line topic ─── decode ─ validate ─ deduplicate ─┘
 
 * Both topics are read from their earliest position.
 * Deduplication and the interval join keep state in the state store, bounded
-  by event-time watermarks on the record time.
+  by event-time watermarks on the record time.  Dedup state is one value per
+  key for live runs, or hashed buckets for replays of an archive (see
+  ``streaming.dedup``); replays also give their fresh checkpoint one state
+  partition per core.
 * Each micro-batch of joined lines is enriched with the dimensions as they
   are at that moment (read again per batch); if a dimension cannot be read,
   the batch fails and is retried from the checkpoint.
