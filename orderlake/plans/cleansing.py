@@ -22,7 +22,7 @@ from orderlake.operators.enrich import dimension_misses, enrich_product, enrich_
 from orderlake.operators.interval_join import lines_with_header, order_line_interval_join
 from orderlake.operators.metrics import order_totals
 from orderlake.functions.messages import parse_messages
-from orderlake.operators.validate import line_rule, order_rule, valid_order_lines, valid_orders
+from orderlake.operators.validate import line_rule, order_rule, valid_orders
 from orderlake.schemas import LINE_FIELDS, ORDER_FIELDS
 from orderlake.session import scratch_path, use_utc
 from orderlake.sources.archive import LINE_TOPIC, ORDER_TOPIC, WIDE_TOPIC, read_table, read_topic
@@ -44,9 +44,10 @@ def stage_table(rows: DataFrame, name: str) -> DataFrame:
 class CleansingFlow:
     """Every stage of the cleansing flow over given raw topics and dimensions.
 
-    Each stage is built once per flow.  With ``staged``, the decoded and
-    validated headers and lines are written once (see :func:`stage_table`)
-    before deduplication, which reads them several times.
+    Each stage is built once per flow.  With ``staged``, the parsed headers and
+    lines, flagged as decoded and valid, are written once (see
+    :func:`stage_table`): deduplication reads the valid ones several times,
+    and stage counts read the flags.
     """
 
     raw_orders: DataFrame
@@ -62,10 +63,16 @@ class CleansingFlow:
     def decoded_orders(self) -> DataFrame:
         return decode_orders(self.raw_orders)
 
+    @cached_property
+    def parsed_orders(self) -> DataFrame:
+        """Every header message with its fields and ``decoded`` / ``valid`` flags."""
+        rows = parse_messages(self.raw_orders, ORDER_FIELDS)
+        rows = rows.withColumn("valid", F.col("decoded") & order_rule())
+        return stage_table(rows, "parsed-orders") if self.staged else rows
+
     @cached_property
     def valid_orders(self) -> DataFrame:
-        rows = valid_orders(self.decoded_orders)
-        return stage_table(rows, "valid-orders") if self.staged else rows
+        return self.parsed_orders.where(F.col("valid")).drop("decoded", "valid")
 
     @cached_property
     def orders(self) -> DataFrame:
@@ -75,10 +82,16 @@ class CleansingFlow:
     def decoded_lines(self) -> DataFrame:
         return decode_order_lines(self.raw_lines)
 
+    @cached_property
+    def parsed_lines(self) -> DataFrame:
+        """Every line message with its fields and ``decoded`` / ``valid`` flags."""
+        rows = parse_messages(self.raw_lines, LINE_FIELDS)
+        rows = rows.withColumn("valid", F.col("decoded") & line_rule())
+        return stage_table(rows, "parsed-lines") if self.staged else rows
+
     @cached_property
     def valid_lines(self) -> DataFrame:
-        rows = valid_order_lines(self.decoded_lines)
-        return stage_table(rows, "valid-lines") if self.staged else rows
+        return self.parsed_lines.where(F.col("valid")).drop("decoded", "valid")
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -200,12 +213,12 @@ def _found(joined: DataFrame, user_info: DataFrame, product_info: DataFrame) ->
     )
 
 
-def _message_stage_counts(flow_name: str, parsed: DataFrame, rule) -> DataFrame:
-    """messages, decoded and valid counts of one topic in a single pass."""
+def _message_stage_counts(flow_name: str, parsed: DataFrame) -> DataFrame:
+    """messages, decoded and valid counts of one topic in a single pass over its flags."""
     counts = parsed.agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if("decoded").alias("decoded"),
-        F.count_if(F.col("decoded") & rule).alias("valid"),
+        F.count_if("valid").alias("valid"),
     )
     return counts.select(
         F.lit(flow_name).alias("flow"),
@@ -242,9 +255,9 @@ def stage_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         ).alias("s"),
     ).select("flow", "s.stage", "s.row_count")
     return (
-        _message_stage_counts("orders", parse_messages(flow.raw_orders, ORDER_FIELDS), order_rule())
+        _message_stage_counts("orders", flow.parsed_orders)
         .unionByName(_count("orders", "deduplicated", flow.orders))
-        .unionByName(_message_stage_counts("lines", parse_messages(flow.raw_lines, LINE_FIELDS), line_rule()))
+        .unionByName(_message_stage_counts("lines", flow.parsed_lines))
         .unionByName(_count("lines", "deduplicated", flow.lines))
         .unionByName(wide)
     )
