@@ -75,3 +75,11 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.coalesce(F.col("keep_id") == F.col("doc_id"), F.lit(True)).alias("kept"),
         "text_sha256",
     )
+
+
+def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents without those that equal another one which stays."""
+    groups = duplicate_groups(docs, id_column, text_column).select("text_sha256", "keep_id")
+    digests = docs.select(F.col(id_column).alias("doc_id"), text_digest(F.col(text_column)).alias("text_sha256"))
+    dropped = digests.join(groups, "text_sha256").where("doc_id <> keep_id").select(F.col("doc_id").alias(id_column))
+    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
