@@ -15,14 +15,8 @@ from pyspark.sql import types as T
 
 from orderlake.functions.money import int_from_text, money_from_text
 
-_CORRUPT = "_unparsed_message"
-
-
-def _text_schema(fields) -> T.StructType:
-    return T.StructType(
-        [T.StructField(wire, T.StringType()) for wire, _, _ in fields]
-        + [T.StructField(_CORRUPT, T.StringType())]
-    )
+def _text_schema(fields) -> T.ArrayType:
+    return T.ArrayType(T.StructType([T.StructField(wire, T.StringType()) for wire, _, _ in fields]))
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -37,17 +31,20 @@ def parse_messages(raw: DataFrame, fields, keep_envelope: bool = True) -> DataFr
     """Every message with its typed fields and a ``decoded`` flag.
 
     ``decoded`` is false for messages that are NULL, empty, not JSON,
-    truncated, or JSON that is not an object; their fields are NULL.
+    truncated, or JSON that is not an object; their fields are NULL.  The message
+    is read as the only element of an array, so that text after the object, or a
+    second object, makes it invalid.
     """
     parsed = F.from_json(
-        F.col("value"),
+        F.concat(F.lit("["), F.col("value"), F.lit("]")),
         _text_schema(fields),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
+    only = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
     envelope = ["partition", "offset"] if keep_envelope else []
-    with_struct = raw.select(parsed.alias("m"), F.col("timestamp").alias("event_ts"), *envelope)
+    with_struct = raw.select(only.alias("m"), F.col("timestamp").alias("event_ts"), *envelope)
     typed = [_typed(F.col("m")[wire], kind).alias(name) for wire, name, kind in fields]
-    decoded = F.coalesce(F.col("m").isNotNull() & F.col(f"m.{_CORRUPT}").isNull(), F.lit(False))
+    decoded = F.col("m").isNotNull()
     return with_struct.select(*typed, "event_ts", *envelope, decoded.alias("decoded"))
 
 

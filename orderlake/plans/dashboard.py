@@ -17,6 +17,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import growth_percent
 from orderlake.functions.timecols import floor_div, floor_to, seconds_between, timestamp_literal, utc_date
 from orderlake.plans.snapshot import SNAPSHOT_AS_OF
 from orderlake.schemas import MONEY
@@ -54,12 +55,6 @@ def _in_range(col: str, start: datetime, end: datetime) -> Column:
     return (F.col(col) >= _lit(start)) & (F.col(col) < _lit(end))
 
 
-def _growth_pct(current: Column, previous: Column) -> Column:
-    """round((current - previous) / previous * 100, 2), half-up; NULL when previous is 0 or NULL."""
-    pct = (current.cast("decimal(38,2)") - previous.cast("decimal(38,2)")) * 100 / previous.cast("decimal(38,2)")
-    return F.when(previous != 0, F.round(pct, 2)).cast("double")
-
-
 # --- headline figures ---------------------------------------------------------
 
 TODAY_ORDER_COUNT_SQL = """
@@ -130,7 +125,7 @@ def daily_order_growth(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF)
         F.coalesce(F.sum(F.when(F.col("window_start") >= _lit(start), F.col("order_count"))), F.lit(0)).alias("t"),
         F.sum(F.when(F.col("window_start") < _lit(start), F.col("order_count"))).alias("y"),
     )
-    return sums.select(_growth_pct(F.col("t"), F.col("y")).alias("growth_rate"))
+    return sums.select(growth_percent(F.col("t"), F.col("y")).alias("growth_rate"))
 
 
 HOURLY_SALES_GROWTH_SQL = """
@@ -160,7 +155,7 @@ def hourly_sales_growth(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF
         F.coalesce(F.sum(F.when(F.col("window_start") >= _lit(hour), F.col("total_amount"))), F.lit(0)).alias("c"),
         F.sum(F.when(F.col("window_start") < _lit(hour), F.col("total_amount"))).alias("p"),
     )
-    return sums.select(_growth_pct(F.col("c"), F.col("p")).alias("growth_rate_pct"))
+    return sums.select(growth_percent(F.col("c"), F.col("p")).alias("growth_rate_pct"))
 
 
 CURRENT_ORDER_RATE_SQL = """

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import growth_percent
 from orderlake.operators.decode import decode_wide
 from orderlake.operators.metrics import (
     brand_top,
@@ -109,13 +110,11 @@ def wide_kpis(paid: DataFrame, as_of) -> DataFrame:
         F.avg(F.when(is_today, F.col("avg_amount"))).cast("double").alias("avg_order_price"),
         F.sum(F.when(~is_today, F.col("order_count"))).alias("yesterday"),
     )
-    t = F.col("total_orders").cast("decimal(38,2)")
-    y = F.col("yesterday").cast("decimal(38,2)")
     return sums.select(
         "total_orders",
         "total_sales",
         "avg_order_price",
-        F.when(y != 0, F.round((t - y) * 100 / y, 2)).cast("double").alias("growth_rate"),
+        growth_percent(F.col("total_orders"), F.col("yesterday")).alias("growth_rate"),
     )
 
 
