@@ -1,10 +1,10 @@
 """Batch backfill: archived header and line topics -> wide lines -> metric store.
 
-The wide lines are written once as a day-partitioned table and read back, so
-all five metric tables are computed from stored rows rather than by re-running
-the cleansing flow five times; the written table also cuts the lineage.
-Re-running the same period replaces its wide-line days (dynamic partition
-overwrite) and upserts its metric rows by key, so nothing is duplicated.
+The wide lines are computed and stored once, so all five metric tables are
+built from stored rows rather than by re-running the cleansing flow five times.
+A period is rebuilt in whole UTC days, each of which replaces what was stored
+for it: a rerun neither duplicates rows nor leaves any that have lost their
+source.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.timecols import timestamp_literal, utc_day_key
+from orderlake.functions.timecols import utc_day_key
 from orderlake.operators.validate import paid_lines
-from orderlake.plans.cleansing import archived_flow
+from orderlake.plans.cleansing import archived_flow, stage_table
 from orderlake.plans.metrics import metric_tables
 from orderlake.schemas import TIME_WINDOW_COLUMNS, WIDE_COLUMNS
 from orderlake.session import scratch_path
-from orderlake.sources.metric_store import read_metric_table, write_metric_tables
+from orderlake.sources.metric_store import read_metric_table, replace_days, replace_metric_days
 
 
 def _instant(value) -> datetime:
@@ -30,22 +30,20 @@ def _instant(value) -> datetime:
     return datetime.fromisoformat(str(value)).replace(tzinfo=timezone.utc)
 
 
-def write_wide_lines(wide: DataFrame, path: str) -> None:
-    """Store wide lines partitioned by the UTC day of event_ts, replacing those days.
+def _day_key(value, round_up: bool = False) -> int | None:
+    """The UTC day that holds an instant, or the last one that begins before it."""
+    if value is None:
+        return None
+    instant = _instant(value).astimezone(timezone.utc)
+    return int((instant - timedelta(microseconds=1) if round_up else instant).strftime("%Y%m%d"))
 
-    Rows are range-partitioned on (day, event_ts), so a busy day is spread over
-    many tasks and each file covers a narrow, sorted time range.
-    """
-    (
-        wide.select(*WIDE_COLUMNS, "event_ts")
-        .withColumn("day", utc_day_key(F.col("event_ts")))
-        .repartitionByRange("day", "event_ts")
-        .sortWithinPartitions("day", "event_ts")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+
+def _in_days(rows: DataFrame, first_day: int | None, last_day: int | None) -> DataFrame:
+    if first_day is not None:
+        rows = rows.where(F.col("day") >= first_day)
+    if last_day is not None:
+        rows = rows.where(F.col("day") <= last_day)
+    return rows
 
 
 def backfill_metrics(
@@ -55,31 +53,25 @@ def backfill_metrics(
     start=None,
     end=None,
 ) -> DataFrame:
-    """Rebuild wide lines and the five metric tables for ``[start, end)``.
+    """Rebuild wide lines and the five metric tables for the UTC days that ``[start, end)`` touches.
 
     Reads the archived topics and dimensions under ``base_dir``; writes
-    ``out_dir/wide_lines`` and ``out_dir/metrics/<table>``.  With no period,
-    everything archived is rebuilt.  Returns the stored time-window rows of the
-    period.  Windows follow each wide line's event_ts, the later record time of
-    its header and line.
+    ``out_dir/wide_lines`` and ``out_dir/metrics/<table>.parquet``.  With no period,
+    everything archived is rebuilt.  Days are always rebuilt whole: what they held
+    before is replaced, also where nothing is left, and other days stay untouched.
+    Returns the stored time-window rows of these days.  Windows follow each wide
+    line's event_ts, the later record time of its header and line.
     """
-    wide = archived_flow(spark, base_dir).wide
-    if start is not None:
-        wide = wide.where(F.col("event_ts") >= timestamp_literal(_instant(start)))
-    if end is not None:
-        wide = wide.where(F.col("event_ts") < timestamp_literal(_instant(end)))
-    wide_path = os.path.join(out_dir, "wide_lines")
+    first_day, last_day = _day_key(start), _day_key(end, round_up=True)
+    wide = archived_flow(spark, base_dir).wide.select(*WIDE_COLUMNS, "event_ts")
+    wide = stage_table(
+        _in_days(wide.withColumn("day", utc_day_key(F.col("event_ts"))), first_day, last_day), "backfilled-lines")
+    replace_days(wide, os.path.join(out_dir, "wide_lines"), ["event_ts"], first_day, last_day)
     store = os.path.join(out_dir, "metrics")
-    write_wide_lines(wide, wide_path)
-    stored = spark.read.parquet(wide_path)
-    if start is not None:
-        stored = stored.where(F.col("day") >= int(_instant(start).strftime("%Y%m%d")))
-        stored = stored.where(F.col("event_ts") >= timestamp_literal(_instant(start)))
-    if end is not None:
-        stored = stored.where(F.col("day") <= int((_instant(end) - timedelta(microseconds=1)).strftime("%Y%m%d")))
-        stored = stored.where(F.col("event_ts") < timestamp_literal(_instant(end)))
-    write_metric_tables(metric_tables(paid_lines(stored)), store)
-    return read_metric_table(spark, store, "metrics_time_window").select(*TIME_WINDOW_COLUMNS)
+    for table, rows in metric_tables(paid_lines(wide)).items():
+        replace_metric_days(rows, store, table, first_day, last_day)
+    stored = read_metric_table(spark, store, "metrics_time_window")
+    return _in_days(stored, first_day, last_day).select(*TIME_WINDOW_COLUMNS)
 
 
 def backfill_time_windows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from orderlake.operators.enrich import dimension_misses, enrich_product, enrich_
 from orderlake.operators.interval_join import lines_with_header, order_line_interval_join
 from orderlake.operators.metrics import order_totals
 from orderlake.functions.messages import parse_messages
-from orderlake.operators.validate import line_rule, order_rule, valid_orders
+from orderlake.operators.validate import line_rule, order_rule, valid_order_lines, valid_orders
 from orderlake.schemas import LINE_FIELDS, ORDER_FIELDS
 from orderlake.session import scratch_path, use_utc
 from orderlake.sources.archive import LINE_TOPIC, ORDER_TOPIC, WIDE_TOPIC, read_table, read_topic
@@ -140,7 +140,7 @@ def decoded_wide(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def checked_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded headers that pass the header rules."""
-    return archived_flow(spark, base_dir).valid_orders
+    return valid_orders(decoded_orders(spark, base_dir))
 
 
 def checked_orders_strict_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,7 +150,7 @@ def checked_orders_strict_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def checked_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded lines that pass the line rules."""
-    return archived_flow(spark, base_dir).valid_lines
+    return valid_order_lines(decoded_lines(spark, base_dir))
 
 
 def unique_orders(spark: SparkSession, base_dir: str) -> DataFrame:
