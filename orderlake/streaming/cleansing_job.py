@@ -34,7 +34,7 @@ from orderlake.operators.validate import valid_order_lines, valid_orders
 from orderlake.schemas import WIDE_COLUMNS
 from orderlake.session import SessionConf, scratch_path, use_utc
 from orderlake.sources.archive import LINE_TOPIC, ORDER_TOPIC, table_path
-from orderlake.sources.topics import stream_topic_files
+from orderlake.sources.topics import publish_to_kafka, stream_topic_files
 from orderlake.streaming.dedup import REPLAY_BUCKETS, STATE_STORE_CONF, keep_first_within_stream
 
 
@@ -69,6 +69,11 @@ def publish_to_files(sink_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def publish_to_topic(bootstrap_servers: str, topic: str) -> Callable[[DataFrame, int], None]:
+    """A batch writer that publishes the messages to a Kafka topic; a repeated batch is published again."""
+    return lambda messages, batch_id: publish_to_kafka(messages, bootstrap_servers, topic)
+
+
 def enrich_and_publish(
     read_users: Callable[[], DataFrame],
     read_products: Callable[[], DataFrame],

@@ -150,7 +150,7 @@ def test_metric_store_upserts_by_key(spark, base, tmp_path):
     assert stored.count() == rows.count()
     assert stored.drop("create_time", "day").exceptAll(rows).count() == 0
     assert stored.where(F.col("create_time").isNull()).count() == 0
-    assert {f.split("=")[0] for f in os.listdir(os.path.join(store, "metrics_time_window")) if "=" in f} == {"day"}
+    assert {f.split("=")[0] for f in os.listdir(os.path.join(store, "metrics_time_window.parquet")) if "=" in f} == {"day"}
 
 
 def test_dimension_loads_reject_bad_rows_and_keep_the_old_table(spark, base, tmp_path):
@@ -265,3 +265,15 @@ def test_jdbc_append_retries_three_times(spark, base, monkeypatch):
     with pytest.raises(OSError):
         jdbc_append(rows, "jdbc:example://db", "metrics_time_window")
     assert len(calls) == 4
+
+
+def test_wide_messages_are_published_to_a_kafka_topic(spark, monkeypatch):
+    # Stands in for the connector, which needs a broker: keeps what the writer was told.
+    told = {}
+    writer = type(spark.range(1).write)
+    monkeypatch.setattr(writer, "format", lambda self, name: told.update(format=name) or self)
+    monkeypatch.setattr(writer, "option", lambda self, key, value: told.update({key: value}) or self)
+    monkeypatch.setattr(writer, "save", lambda self: told.update(columns=self._df.columns))
+    messages = spark.createDataFrame([("{}", None)], "value string, event_ts timestamp")
+    cleansing_job.publish_to_topic("broker:9092", "wide")(messages, 3)
+    assert told == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "topic": "wide", "columns": ["value"]}
