@@ -4,7 +4,8 @@ A payload larger than ``CHUNK_BYTES`` becomes several rows of one record: the
 first chunk is its ``response``, the others are its ``continuation`` records,
 as the format's segmentation lays down.  One row is one record in the file, so
 Spark's own text writer and reader store them, with its usual commit of
-finished tasks, and no step but the input table holds a whole large payload.
+finished tasks.  A whole payload is held only where the input row is split; all
+later steps, reading included, see one chunk at a time.
 """
 
 from __future__ import annotations
