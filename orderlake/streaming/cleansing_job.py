@@ -6,10 +6,8 @@ line topic ─── decode ─ validate ─ deduplicate ─┘
 
 * Both topics are read from their earliest position.
 * Deduplication and the interval join keep state in the state store, bounded
-  by event-time watermarks on the record time.  Dedup state is one value per
-  key for live runs, or hashed buckets for replays of an archive (see
-  ``streaming.dedup``); replays also give their fresh checkpoint one state
-  partition per core.
+  by event-time watermarks on the record time.  Replays of an archive give
+  their fresh checkpoint one state partition per core.
 * Each micro-batch of joined lines is enriched with the dimensions as they
   are at that moment (read again per batch); if a dimension cannot be read,
   the batch fails and is retried from the checkpoint.
@@ -35,7 +33,7 @@ from orderlake.schemas import WIDE_COLUMNS
 from orderlake.session import SessionConf, scratch_path, use_utc
 from orderlake.sources.archive import LINE_TOPIC, ORDER_TOPIC, table_path
 from orderlake.sources.topics import publish_to_kafka, stream_topic_files
-from orderlake.streaming.dedup import REPLAY_BUCKETS, STATE_STORE_CONF, keep_first_within_stream
+from orderlake.streaming.dedup import STATE_STORE_CONF, keep_first_within_stream
 
 
 def joined_stream(
@@ -45,16 +43,12 @@ def joined_stream(
     ttl_seconds: int = 3600,
     lower_seconds: int = 5,
     upper_seconds: int = 5,
-    dedup_buckets: int | None = None,
 ) -> DataFrame:
-    """Decoded, valid, deduplicated headers and lines, paired within the interval.
-
-    ``dedup_buckets`` picks the dedup state layout (see ``streaming.dedup``).
-    """
+    """Decoded, valid, deduplicated headers and lines, paired within the interval."""
     headers = valid_orders(decode_orders(raw_orders)).withWatermark("event_ts", watermark)
     lines = valid_order_lines(decode_order_lines(raw_lines)).withWatermark("event_ts", watermark)
-    headers = keep_first_within_stream(headers, "order_id", ttl_seconds, dedup_buckets)
-    lines = keep_first_within_stream(lines, "detail_id", ttl_seconds, dedup_buckets)
+    headers = keep_first_within_stream(headers, "order_id", ttl_seconds)
+    lines = keep_first_within_stream(lines, "detail_id", ttl_seconds)
     return order_line_interval_join(headers, lines, lower_seconds, upper_seconds)
 
 
@@ -79,10 +73,22 @@ def enrich_and_publish(
     read_products: Callable[[], DataFrame],
     publish: Callable[[DataFrame, int], None],
 ) -> Callable[[DataFrame, int], None]:
-    """The per-batch step: look up users and products, encode, publish."""
+    """The per-batch step: look up users and products, encode, publish.
+
+    Spark turns adaptive execution off inside the batches of a stateful query.
+    The joined lines are therefore written out and looked up in the session of the
+    dimensions, where the partitions of a hot user or product are split.  Each
+    batch replaces the file of the one before.
+    """
+    held = []
 
     def step(joined: DataFrame, batch_id: int) -> None:
-        wide = enrich_product(enrich_user(joined, read_users()), read_products())
+        users = read_users()
+        if not held:
+            held.append(scratch_path(users.sparkSession, "joined-lines"))
+        joined.write.mode("overwrite").parquet(held[0])
+        lines = users.sparkSession.read.schema(joined.schema).parquet(held[0])
+        wide = enrich_product(enrich_user(lines, users), read_products())
         publish(encode_wide(wide), batch_id)
 
     return step
@@ -99,12 +105,11 @@ def start_order_cleansing(
     available_now: bool = False,
     trigger_seconds: int | None = None,
     watermark: str = "1 hour",
-    dedup_buckets: int | None = None,
 ):
     """Start the cleansing query; returns the StreamingQuery."""
     for key, value in STATE_STORE_CONF.items():
         spark.conf.set(key, value)
-    joined = joined_stream(raw_orders, raw_lines, watermark=watermark, dedup_buckets=dedup_buckets)
+    joined = joined_stream(raw_orders, raw_lines, watermark=watermark)
     writer = joined.writeStream.foreachBatch(enrich_and_publish(read_users, read_products, publish)).option(
         "checkpointLocation", checkpoint
     )
@@ -124,7 +129,6 @@ def run_order_cleansing(
     sink_path: str,
     checkpoint: str,
     watermark: str = "1 hour",
-    dedup_buckets: int | None = None,
     state_partitions: int | None = None,
 ) -> None:
     """Process everything currently in the topic folders, then stop.
@@ -149,7 +153,6 @@ def run_order_cleansing(
             checkpoint,
             available_now=True,
             watermark=watermark,
-            dedup_buckets=dedup_buckets,
         )
     query.awaitTermination()
     if query.exception() is not None:
@@ -168,8 +171,7 @@ def replay_order_cleansing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replay the archived header and line topics through the streaming job.
 
     The run gets fresh sink and checkpoint folders under the session's
-    checkpoint root; the published wide lines are returned decoded.  A replay
-    is one large micro-batch, so deduplication uses the bucketed state layout.
+    checkpoint root; the published wide lines are returned decoded.
     """
     run_dir = scratch_path(spark, "order-cleansing")
     sink = os.path.join(run_dir, "wide_msgs")
@@ -181,7 +183,6 @@ def replay_order_cleansing(spark: SparkSession, base_dir: str) -> DataFrame:
         table_path(base_dir, "product_info"),
         sink,
         os.path.join(run_dir, "checkpoint"),
-        dedup_buckets=REPLAY_BUCKETS,
         state_partitions=spark.sparkContext.defaultParallelism,
     )
     return read_published_wide(spark, sink)

@@ -4,40 +4,22 @@ The rule is the batch one (``orderlake.operators.dedup``): per key, rows in
 (event_ts, partition, offset) order; a row is kept when nothing was kept for
 the key yet or when it is at least ``ttl`` after the last kept one.
 
-Keys are spread over a fixed number of hash buckets, and a stateful processor
-runs once per bucket and micro-batch: it loads the bucket's remembered keys
-(one list state of (key, last kept time) pairs), folds all of the batch's rows
-for the bucket in time order, and stores the entries back.  Entries whose
-memory has ended before the watermark are pruned, and an event-time timer
-prunes buckets that stop receiving rows, so state stays bounded by event time.
-Rows older than the watermark are late and dropped, as Spark's built-in
-stateful operators do.  The output keeps ``event_ts`` as its event-time column,
-so a downstream interval join bounds its own state too.
-
-Two state layouts, chosen by ``buckets``:
-
-* ``buckets=None`` (per key): one value per key, one call per key and
-  micro-batch.  Work grows with the keys in a batch only; the layout for
-  busy live topics.
-* ``buckets=N``: keys hashed into N buckets, one call per bucket and
-  micro-batch that folds all of the bucket's rows with numpy.  Much less
-  per-call overhead, but each call loads the bucket's remembered keys, so it
-  suits replays of archives (one large batch) and modest live topics.
-
-The layout and bucket count are part of the checkpointed state: keep them
-when restarting from a checkpoint.
+State is one value per key, the time of its last kept row.  A timer clears it
+once the watermark has passed the end of the memory, so state stays bounded by
+event time.  A call sees the rows of one key in one micro-batch only, whatever
+the size of the batch.  Rows older than the watermark are late and dropped, as
+Spark's built-in stateful operators do.  The output keeps ``event_ts`` as its
+event-time column, so a downstream interval join bounds its own state too.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from datetime import datetime, timedelta, timezone
 
-import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -49,39 +31,18 @@ STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-REPLAY_BUCKETS = 64
-_BUCKET = "_dedup_bucket"
-# Pruning timers are rounded up to this step, so a bucket wakes at most once per step.
-_TIMER_STEP_MS = 10 * 60 * 1000
 
-_ENTRY = T.StructType([T.StructField("key", T.StringType()), T.StructField("last_kept_us", T.LongType())])
-
-
-def _micros(ts: pd.Series) -> np.ndarray:
-    values = pd.to_datetime(ts, utc=True)
-    return np.asarray((values - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(microseconds=1), dtype="int64")
-
-
-def fold_keep(keys: np.ndarray, times_us: np.ndarray, last_kept: dict, ttl_us: int) -> np.ndarray:
-    """Keep flags for rows already sorted by (key, time, partition, offset).
-
-    ``last_kept`` maps key -> last kept time and is updated in place.
-    """
-    keep = np.zeros(len(keys), dtype=bool)
-    for i in range(len(keys)):
-        k = keys[i]
-        t = int(times_us[i])
-        last = last_kept.get(k)
-        if last is None or t - last >= ttl_us:
-            keep[i] = True
-            last_kept[k] = t
-    return keep
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_MICROSECOND = timedelta(microseconds=1)
+_LAST_KEPT = T.StructType([T.StructField("last_kept_us", T.LongType())])
 
 
-_LAST_KEPT = T.StructType([T.StructField("last_kept_us", T.LongType())])
+def _micros(ts: datetime) -> int:
+    """Microseconds since the epoch; a time without a zone is in the worker's local one."""
+    return (ts.astimezone(timezone.utc) - _EPOCH) // _MICROSECOND
 
 
-class KeepFirstWithinPerKey(StatefulProcessor):
+class KeepFirstWithin(StatefulProcessor):
     """Per key: keeps the first row and each row at least ``ttl`` after the last kept one."""
 
     def __init__(self, ttl_seconds: int = 3600):
@@ -91,27 +52,24 @@ class KeepFirstWithinPerKey(StatefulProcessor):
         self.handle = handle
         self.last_kept = handle.getValueState("last_kept", _LAST_KEPT)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        watermark_ms = timerValues.getCurrentWatermarkInMs()
-        times = _micros(batch["event_ts"])
-        on_time = times >= watermark_ms * 1000
-        batch, times = batch[on_time], times[on_time]
-        order = np.lexsort((batch["offset"].to_numpy(), batch["partition"].to_numpy(), times))
-        batch, times = batch.iloc[order].reset_index(drop=True), times[order]
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        watermark_us = timerValues.getCurrentWatermarkInMs() * 1000
+        timed = [(_micros(row.event_ts), row) for row in rows]
+        timed = [(at, row) for at, row in timed if at >= watermark_us]
+        timed.sort(key=lambda r: (r[0], r[1]["partition"], r[1]["offset"]))
         stored = self.last_kept.get()
-        previous = None if stored is None else int(stored[0])
-        remembered = {} if previous is None else {0: previous}
-        keep = fold_keep(np.zeros(len(times), dtype="int64"), times, remembered, self.ttl_us)
-        last = remembered.get(0)
-        if last is not None and last != previous:
+        previous = last = None if stored is None else stored[0]
+        for at, row in timed:
+            if last is None or at - last >= self.ttl_us:
+                last = at
+                yield row
+        if last != previous:
             if previous is not None:
                 self.handle.deleteTimer((previous + self.ttl_us) // 1000)
             self.last_kept.update((last,))
             self.handle.registerTimer((last + self.ttl_us) // 1000)
-        yield batch[keep]
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         self.last_kept.clear()
         return iter([])
 
@@ -119,78 +77,20 @@ class KeepFirstWithinPerKey(StatefulProcessor):
         pass
 
 
-class KeepFirstWithin(StatefulProcessor):
-    """Per hash bucket: keeps each key's first row and each row at least ``ttl`` after the last kept one."""
-
-    def __init__(self, key: str, ttl_seconds: int = 3600):
-        self.key = key
-        self.ttl_us = ttl_seconds * 1_000_000
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.entries = handle.getListState("remembered", _ENTRY)
-
-    def _load(self) -> dict:
-        return {k: int(t) for k, t in self.entries.get()} if self.entries.exists() else {}
-
-    def _store(self, remembered: dict, watermark_ms: int) -> None:
-        horizon_us = watermark_ms * 1000
-        alive = {k: t for k, t in remembered.items() if t + self.ttl_us > horizon_us}
-        for timer in self.handle.listTimers():
-            self.handle.deleteTimer(timer)
-        if not alive:
-            self.entries.clear()
-            return
-        self.entries.put(list(alive.items()))
-        first_expiry_ms = (min(alive.values()) + self.ttl_us) // 1000
-        self.handle.registerTimer(-(-first_expiry_ms // _TIMER_STEP_MS) * _TIMER_STEP_MS)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).drop(columns=[_BUCKET], errors="ignore")
-        watermark_ms = timerValues.getCurrentWatermarkInMs()
-        times = _micros(batch["event_ts"])
-        on_time = times >= watermark_ms * 1000
-        batch, times = batch[on_time], times[on_time]
-        order = np.lexsort((batch["offset"].to_numpy(), batch["partition"].to_numpy(), times,
-                            batch[self.key].to_numpy()))
-        batch = batch.iloc[order].reset_index(drop=True)
-        times = times[order]
-        remembered = self._load()
-        keep = fold_keep(batch[self.key].to_numpy(), times, remembered, self.ttl_us)
-        self._store(remembered, watermark_ms)
-        yield batch[keep]
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self._store(self._load(), timerValues.getCurrentWatermarkInMs())
-        return iter([])
-
-    def close(self) -> None:
-        pass
-
-
 # Executors run the processor without needing this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def keep_first_within_stream(
-    rows: DataFrame, key: str, ttl_seconds: int = 3600, buckets: int | None = None
-) -> DataFrame:
+def keep_first_within_stream(rows: DataFrame, key: str, ttl_seconds: int = 3600) -> DataFrame:
     """Streaming form of :func:`orderlake.operators.dedup.keep_first_within`.
 
     ``rows`` must carry an event-time watermark on ``event_ts`` and the
     partition and offset columns.  The session must use the RocksDB state
-    store (see :data:`STATE_STORE_CONF`).  ``buckets`` picks the state layout
-    described in the module docstring.
+    store (see :data:`STATE_STORE_CONF`).
     """
-    schema = rows.schema
-    if buckets is None:
-        grouped, processor = rows.groupBy(key), KeepFirstWithinPerKey(ttl_seconds)
-    else:
-        bucketed = rows.withColumn(_BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-        grouped, processor = bucketed.groupBy(_BUCKET), KeepFirstWithin(key, ttl_seconds)
-    return grouped.transformWithStateInPandas(
-        statefulProcessor=processor,
-        outputStructType=schema,
+    return rows.groupBy(key).transformWithState(
+        statefulProcessor=KeepFirstWithin(ttl_seconds),
+        outputStructType=rows.schema,
         outputMode="Append",
         timeMode="EventTime",
         eventTimeColumnName="event_ts",

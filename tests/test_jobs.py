@@ -45,8 +45,7 @@ def _move_in(spark, src, dest_folder, name):
     os.link(os.path.join(src, data), os.path.join(dest_folder, f"{name}.parquet"))
 
 
-@pytest.mark.parametrize("dedup_buckets", [None, 8])
-def test_cleansing_stream_equals_batch_across_restarts(spark, base, tmp_path, dedup_buckets):
+def test_cleansing_stream_equals_batch_across_restarts(spark, base, tmp_path):
     orders_chunks = _split_by_time(spark, base, "order_msgs", str(tmp_path / "oc"), 3)
     lines_chunks = _split_by_time(spark, base, "line_msgs", str(tmp_path / "lc"), 3)
     orders, lines = str(tmp_path / "orders"), str(tmp_path / "lines")
@@ -57,8 +56,7 @@ def test_cleansing_stream_equals_batch_across_restarts(spark, base, tmp_path, de
     _move_in(spark, lines_chunks[0], lines, "l1")
 
     def run():
-        cleansing_job.run_order_cleansing(spark, orders, lines, users, products, sink, checkpoint,
-                                          dedup_buckets=dedup_buckets)
+        cleansing_job.run_order_cleansing(spark, orders, lines, users, products, sink, checkpoint)
 
     run()
     first = cleansing_job.read_published_wide(spark, sink).count()
@@ -76,6 +74,22 @@ def test_cleansing_stream_equals_batch_across_restarts(spark, base, tmp_path, de
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_stream_lookups_run_with_adaptive_execution(spark, base, tmp_path):
+    from orderlake.session import SessionConf
+    from orderlake.sources.topics import stream_topic_files
+
+    plans = []
+    with SessionConf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        query = cleansing_job.start_order_cleansing(
+            spark, stream_topic_files(spark, os.path.join(base, "order_msgs.parquet")),
+            stream_topic_files(spark, os.path.join(base, "line_msgs.parquet")),
+            lambda: read_table(spark, base, "user_info"), lambda: read_table(spark, base, "product_info"),
+            lambda messages, batch_id: plans.append(messages._jdf.queryExecution().executedPlan().toString()),
+            str(tmp_path / "cp"), available_now=True)
+        query.awaitTermination()
+    assert plans and all("AdaptiveSparkPlan" in plan and "SortMergeJoin" in plan for plan in plans)
+
+
 def test_cleansing_fails_the_batch_when_a_dimension_cannot_be_read(spark, base, tmp_path):
     with pytest.raises(Exception):
         cleansing_job.run_order_cleansing(
