@@ -4,7 +4,7 @@ import pytest
 
 from conftest import data_root, duck_for
 from compare import assert_same_rows
-from orderlake.plans import cleansing, cleansing_sql, dashboard, feeds, metrics, metrics_sql
+from orderlake.plans import cleansing, cleansing_sql, dashboard, feeds, metrics, metrics_sql, sales, stores
 
 # (label, query function, reference SQL, rows ordered)
 CASES = [
@@ -64,6 +64,12 @@ CASES = [
     ("metric_store_reconciliation", dashboard.metric_store_reconciliation,
      dashboard.METRIC_STORE_RECONCILIATION_SQL, False),
     ("repeated_time_windows", dashboard.repeated_time_windows, dashboard.REPEATED_TIME_WINDOWS_SQL, False),
+    ("daily_sales_summary", sales.daily_sales_summary, sales.DAILY_SALES_SUMMARY_SQL, False),
+    ("order_amount_mismatches", sales.order_amount_mismatches, sales.ORDER_AMOUNT_MISMATCHES_SQL, False),
+    ("order_payment_funnel", sales.order_payment_funnel, sales.ORDER_PAYMENT_FUNNEL_SQL, False),
+    ("user_spending_profile", sales.user_spending_profile, sales.USER_SPENDING_PROFILE_SQL, False),
+    ("clean_metric_store", stores.clean_metric_store, stores.METRIC_STORE_CLEANUP_SQL, False),
+    ("dashboard_from_metrics_job", stores.dashboard_from_metrics_job, stores.DASHBOARD_PANELS_SQL, False),
     ("topic_lateness", feeds.topic_lateness, feeds.TOPIC_LATENESS_SQL, False),
 ]
 
