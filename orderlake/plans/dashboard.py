@@ -3,8 +3,8 @@
 Each report reads the metric store of a warehouse snapshot and takes
 ``as_of``, the instant treated as "now" (default: the snapshot's instant).
 "Today" is the UTC date of ``as_of``.  Time filters are plain range
-predicates on ``window_start``, so Parquet min/max statistics skip row groups
-and a day-partitioned store prunes whole days.
+predicates on ``window_start``, so Parquet min/max statistics skip row groups;
+of a day-partitioned store only the days in the range are read.
 
 Every report has a reference statement in DuckDB SQL beside it, over the same
 tables, that states what it returns; tests compare the two.
@@ -50,9 +50,18 @@ def _minutes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _table(spark, base_dir, "metrics_time_window").where(F.col("window_type") == "1min")
 
 
-def _in_range(col: str, start: datetime, end: datetime) -> Column:
-    """start <= col < end."""
-    return (F.col(col) >= _lit(start)) & (F.col(col) < _lit(end))
+def _started(rows: DataFrame, start: datetime, end: datetime | None = None) -> DataFrame:
+    """Rows with ``start <= window_start < end``; of a day-partitioned store, only those days are read."""
+    day = lambda ts: int(ts.astimezone(timezone.utc).strftime("%Y%m%d"))
+    by_day = "day" in rows.columns
+    rows = rows.where(F.col("window_start") >= _lit(start))
+    if by_day:
+        rows = rows.where(F.col("day") >= day(start))
+    if end is not None:
+        rows = rows.where(F.col("window_start") < _lit(end))
+    if by_day and end is not None:
+        rows = rows.where(F.col("day") <= day(end))
+    return rows
 
 
 # --- headline figures ---------------------------------------------------------
@@ -68,7 +77,7 @@ WHERE window_type = '1min'
 def today_order_count(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
     """Lines paid today, summed from the stored 1-minute totals (0 when none)."""
     start, end = _day_bounds(as_of)
-    rows = _minutes(spark, base_dir).where(_in_range("window_start", start, end))
+    rows = _minutes(spark, base_dir).transform(_started, start, end)
     return rows.agg(F.coalesce(F.sum("order_count"), F.lit(0)).cast("long").alias("total_orders"))
 
 
@@ -83,7 +92,7 @@ WHERE window_type = '1min'
 def today_sales(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
     """Paid amount today from the stored 1-minute totals (0.00 when none)."""
     start, end = _day_bounds(as_of)
-    rows = _minutes(spark, base_dir).where(_in_range("window_start", start, end))
+    rows = _minutes(spark, base_dir).transform(_started, start, end)
     return rows.agg(F.coalesce(F.sum("total_amount"), F.lit(0)).cast(MONEY).alias("total_sales"))
 
 
@@ -98,7 +107,7 @@ WHERE window_type = '1min'
 def today_avg_order_price(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
     """Plain mean of today's stored 1-minute average amounts (NULL when none)."""
     start, end = _day_bounds(as_of)
-    rows = _minutes(spark, base_dir).where(_in_range("window_start", start, end))
+    rows = _minutes(spark, base_dir).transform(_started, start, end)
     return rows.agg(F.avg("avg_amount").cast("double").alias("avg_order_price"))
 
 
@@ -120,7 +129,7 @@ def daily_order_growth(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF)
     """Percent change of today's line count against all of yesterday (NULL when yesterday is 0)."""
     start, end = _day_bounds(as_of)
     y_start = start - timedelta(days=1)
-    rows = _minutes(spark, base_dir).where(_in_range("window_start", y_start, end))
+    rows = _minutes(spark, base_dir).transform(_started, y_start, end)
     sums = rows.agg(
         F.coalesce(F.sum(F.when(F.col("window_start") >= _lit(start), F.col("order_count"))), F.lit(0)).alias("t"),
         F.sum(F.when(F.col("window_start") < _lit(start), F.col("order_count"))).alias("y"),
@@ -150,7 +159,7 @@ def hourly_sales_growth(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF
     """
     hour = _instant(as_of).replace(minute=0, second=0, microsecond=0)
     prev = hour - timedelta(hours=1)
-    rows = _minutes(spark, base_dir).where(_in_range("window_start", prev, hour + timedelta(hours=1)))
+    rows = _minutes(spark, base_dir).transform(_started, prev, hour + timedelta(hours=1))
     sums = rows.agg(
         F.coalesce(F.sum(F.when(F.col("window_start") >= _lit(hour), F.col("total_amount"))), F.lit(0)).alias("c"),
         F.sum(F.when(F.col("window_start") < _lit(hour), F.col("total_amount"))).alias("p"),
@@ -195,7 +204,7 @@ def sales_trend(spark: SparkSession, base_dir: str, start=None, end=None, as_of=
     """
     end = _instant(end or as_of)
     start = _instant(start) if start else end - timedelta(hours=3)
-    rows = _minutes(spark, base_dir).where(F.col("window_start").between(_lit(start), _lit(end)))
+    rows = _minutes(spark, base_dir).transform(_started, start, end + timedelta(microseconds=1))
     return rows.select(F.col("window_start").alias("time"), "order_count", "total_amount").orderBy("time")
 
 
@@ -210,7 +219,7 @@ ORDER BY time
 def order_trend_last_hour(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF) -> DataFrame:
     """Stored 1-minute line counts since one hour before ``as_of`` (no upper bound), oldest first."""
     since = _instant(as_of) - timedelta(hours=1)
-    rows = _minutes(spark, base_dir).where(F.col("window_start") >= _lit(since))
+    rows = _minutes(spark, base_dir).transform(_started, since)
     return rows.select(F.col("window_start").alias("time"), "order_count").orderBy("time")
 
 
@@ -312,7 +321,7 @@ def category_sales_last_hour(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_
     Only the stored top-10 rows of each window are seen.
     """
     since = _instant(as_of) - timedelta(hours=1)
-    rows = _table(spark, base_dir, "metrics_category_top").where(F.col("window_start") >= _lit(since))
+    rows = _table(spark, base_dir, "metrics_category_top").transform(_started, since)
     return (
         rows.groupBy("category")
         .agg(F.sum("sales_amount").cast(MONEY).alias("sales_amount"))
@@ -391,7 +400,7 @@ LIMIT 15
 def top_cities_last_6h(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF, limit: int = 15) -> DataFrame:
     """The cities with the most paid amount since six hours before ``as_of``."""
     since = _instant(as_of) - timedelta(hours=6)
-    rows = _table(spark, base_dir, "metrics_city").where(F.col("window_start") >= _lit(since))
+    rows = _table(spark, base_dir, "metrics_city").transform(_started, since)
     return (
         rows.groupBy("city")
         .agg(F.sum("total_amount").cast(MONEY).alias("total_amount"), F.sum("order_count").cast("long").alias("order_count"))
@@ -413,7 +422,7 @@ LIMIT 10
 def top_cities_today(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF, limit: int = 10) -> DataFrame:
     """The cities with the most paid amount today."""
     start, end = _day_bounds(as_of)
-    rows = _table(spark, base_dir, "metrics_city").where(_in_range("window_start", start, end))
+    rows = _table(spark, base_dir, "metrics_city").transform(_started, start, end)
     return (
         rows.groupBy("city")
         .agg(F.sum("order_count").cast("long").alias("total_orders"), F.sum("total_amount").cast(MONEY).alias("total_amount"))
@@ -463,7 +472,7 @@ def low_order_rate_alerts(
     grid = spark.range(minutes).select((_lit(start) + F.make_dt_interval(mins=F.col("id").cast("int"))).alias("t"))
     counts = (
         _minutes(spark, base_dir)
-        .where(_in_range("window_start", start, end))
+        .transform(_started, start, end)
         .groupBy(F.col("window_start").alias("t"))
         .agg(F.sum("order_count").alias("n"))
     )
@@ -541,9 +550,7 @@ ORDER BY date DESC, window_type
 def weekly_volume(spark: SparkSession, base_dir: str, as_of=SNAPSHOT_AS_OF, days: int = 7) -> DataFrame:
     """Stored rows, lines and amount per UTC date and grain since today minus ``days``."""
     start, _ = _day_bounds(as_of)
-    rows = _table(spark, base_dir, "metrics_time_window").where(
-        F.col("window_start") >= _lit(start - timedelta(days=days))
-    )
+    rows = _table(spark, base_dir, "metrics_time_window").transform(_started, start - timedelta(days=days))
     return (
         rows.groupBy(utc_date(F.col("window_start")).alias("date"), "window_type")
         .agg(

@@ -167,6 +167,18 @@ def test_metric_store_upserts_by_key(spark, base, tmp_path):
     assert {f.split("=")[0] for f in os.listdir(os.path.join(store, "metrics_time_window.parquet")) if "=" in f} == {"day"}
 
 
+def test_reports_read_only_the_days_they_ask_for(spark, base, tmp_path):
+    store = str(tmp_path)
+    for table in ("metrics_time_window", "metrics_city"):
+        write_metric_table(read_table(spark, base, table).dropDuplicates(["window_start", *(
+            ["window_type"] if table == "metrics_time_window" else ["city"])]), store, table)
+    for report in (dashboard.today_sales, dashboard.order_trend_last_hour, dashboard.sales_trend, dashboard.weekly_volume,
+                   dashboard.top_cities_last_6h, dashboard.low_order_rate_alerts):
+        plan = report(spark, store)._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(day" in plan, report.__name__
+    assert dashboard.today_sales(spark, store).collect() == dashboard.today_sales(spark, base).collect()
+
+
 def test_dimension_loads_reject_bad_rows_and_keep_the_old_table(spark, base, tmp_path):
     target = str(tmp_path / "user_info")
     users = read_table(spark, base, "user_info")
