@@ -15,8 +15,12 @@ from pyspark.sql import types as T
 
 from orderlake.functions.money import int_from_text, money_from_text
 
+# Field and value of the object that is appended to every message before it is parsed.
+END_FIELD, END_MARK = "_end", "9f1c66e0"
+
+
 def _text_schema(fields) -> T.ArrayType:
-    return T.ArrayType(T.StructType([T.StructField(wire, T.StringType()) for wire, _, _ in fields]))
+    return T.ArrayType(T.StructType([T.StructField(wire, T.StringType()) for wire in [*(f[0] for f in fields), END_FIELD]]))
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -32,15 +36,18 @@ def parse_messages(raw: DataFrame, fields, keep_envelope: bool = True) -> DataFr
 
     ``decoded`` is false for messages that are NULL, empty, not JSON,
     truncated, or JSON that is not an object; their fields are NULL.  The message
-    is read as the only element of an array, so that text after the object, or a
-    second object, makes it invalid.
+    is read as the first element of an array whose second and last one is a mark:
+    anything after the object, a closing bracket too, hides or moves the mark and
+    makes the message invalid.
     """
     parsed = F.from_json(
-        F.concat(F.lit("["), F.col("value"), F.lit("]")),
+        F.concat(F.lit("["), F.col("value"), F.lit(f',{{"{END_FIELD}":"{END_MARK}"}}]')),
         _text_schema(fields),
         {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    only = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    whole = lambda p: (F.size(p) == 2) & (F.get(p, F.lit(1))[END_FIELD] == END_MARK)
+    # Spark would copy a plain expression, and with it the parse, into every field and filter.
+    only = F.explode(F.transform(F.array(parsed), lambda p: F.when(whole(p), F.get(p, F.lit(0)))))
     envelope = ["partition", "offset"] if keep_envelope else []
     with_struct = raw.select(only.alias("m"), F.col("timestamp").alias("event_ts"), *envelope)
     typed = [_typed(F.col("m")[wire], kind).alias(name) for wire, name, kind in fields]

@@ -1,8 +1,6 @@
-import os
 import sys
 from pathlib import Path
 
-import duckdb
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
@@ -13,23 +11,6 @@ def _build_session(*args, **kwargs):
 
     return build_session(*args, **kwargs)
 
-TABLES = [
-    "order_msgs",
-    "line_msgs",
-    "wide_msgs",
-    "user_info",
-    "product_info",
-    "metrics_time_window",
-    "metrics_category_top",
-    "metrics_user_level",
-    "metrics_city",
-    "metrics_brand_top",
-]
-
-
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -47,11 +28,3 @@ def spark(tmp_path_factory):
     session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
-
-
-def duck_for(folder: Path):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder / (name + '.parquet')}')")
-    return con

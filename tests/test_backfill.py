@@ -3,7 +3,7 @@
 import shutil
 
 import pytest
-from conftest import data_root
+from tables import data_root
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import growth_percent
@@ -53,7 +53,7 @@ def test_reports_read_a_store_that_a_job_has_filled(spark, tmp_path):
 def test_bad_messages_are_dropped_and_huge_amounts_are_null(spark):
     # Values made up for this test.
     good = ['{"orderId":"a","totalAmount":1e17}', '{"orderId":"b","totalAmount":"12.345"}', "{}"]
-    bad = ["{'orderId':'a'}", '{"orderId":"a"} garbage', '{"orderId":"a"}{"orderId":"b"}', '{"orderId":"a"},{"orderId":"b"}', "NaN",
+    bad = ["{'orderId':'a'}", '{"orderId":"a"} garbage', '{"orderId":"a"}{"orderId":"b"}', '{"orderId":"a"},{"orderId":"b"}', "NaN", '{"orderId":"a"}]', '{"orderId":"a"}] garbage', '{"orderId":"a"},',
            "null", "", None, "[]", "1", '"x"', '{"orderId":"a"', '[{"orderId":"a"}]']
     rows = spark.createDataFrame([(v, 0, i) for i, v in enumerate(good + bad)], "value string, partition int, offset long")
     decoded = decode_orders(rows.withColumn("timestamp", F.current_timestamp())).orderBy("offset").collect()

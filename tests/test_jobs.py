@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from conftest import data_root
+from tables import data_root
 from orderlake.plans import cleansing, dashboard, metrics
 from orderlake.schemas import ENVELOPE
 from orderlake.sources.archive import read_table, read_topic

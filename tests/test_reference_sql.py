@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_root, duck_for
+from tables import data_root, duck_for
 from compare import assert_same_rows
 from orderlake.plans import cleansing, cleansing_sql, dashboard, feeds, metrics, metrics_sql, sales, stores
 
