@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
-    exact_dedup, license_scan, near_dedup, page_text, quality_model, quality_rules, sentencepiece_codec, source_mixing, toxicity,
-    warc,
+    exact_dedup, license_scan, merkle, near_dedup, page_text, quality_model, quality_rules, sentencepiece_codec, source_divergence,
+    source_mixing, toxicity, warc,
 )
 from orderlake.session import scratch_path
 from orderlake.sources.archive import read_table
@@ -99,3 +99,20 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return quality_rules.apply_rules(read_table(spark, base_dir, "documents"))
+
+
+def source_distances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms by which each stands out."""
+    return source_divergence.source_divergence(read_table(spark, base_dir, "documents"))
+
+
+def tamper_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents, and whether it notices that every seventh has another length."""
+    docs = read_table(spark, base_dir, "documents")
+    fields = {name: F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")}
+    longer = fields | {"n_chars": F.col("n_chars").cast("decimal(20,0)") + 1}
+    leaves = docs.select("doc_id", "lang", merkle.row_digest(*fields.values()).alias("leaf"),
+                         F.when(id_remainder(7) == 0, merkle.row_digest(*longer.values())).alias("tampered"))
+    proofs = merkle.merkle_manifest(leaves).withColumn("folded_root", merkle.folded(F.coalesce("tampered", "leaf"), F.col("path")))
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.joined_siblings(F.col("path")), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
