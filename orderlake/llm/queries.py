@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (
-    exact_dedup, license_scan, merkle, near_dedup, page_text, quality_model, quality_rules, sentencepiece_codec, source_divergence,
-    source_mixing, toxicity, warc,
+    exact_dedup, license_scan, merkle, near_dedup, ngram_join, page_text, quality_model, quality_rules, sentencepiece_codec,
+    source_divergence, source_mixing, toxicity, warc,
 )
 from orderlake.session import scratch_path
 from orderlake.sources.archive import read_table
@@ -101,6 +101,11 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality_rules.apply_rules(read_table(spark, base_dir, "documents"))
 
 
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their five-word n-grams, by an exact join."""
+    return ngram_join.similar_documents(read_table(spark, base_dir, "documents"))
+
+
 def source_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far the sources of each language lie apart, and the terms by which each stands out."""
     return source_divergence.source_divergence(read_table(spark, base_dir, "documents"))
