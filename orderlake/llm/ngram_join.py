@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -212,11 +212,14 @@ def similar_documents(
 
     signed = found.where("slot IS NULL").select("doc_id", F.col("n_grams").alias("n_shingles"), "set_id")
     sets = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    apart = "min(set_id) OVER (PARTITION BY gram, share) <> max(set_id) OVER (PARTITION BY gram, share)"
-    leading = leading_grams(docs, gram_words, min_percent, order).withColumn("common", F.expr(apart) | (F.col("share") > 0))
+    # Nearest in size are the sets beside it; copies of one set from several tasks lie side by side.
+    by_size = Window.partitionBy("gram", "share").orderBy("size", "set_id")
+    smaller, larger = (F.lag("size").over(by_size), F.col("size")), (F.col("size"), F.lead("size").over(by_size))
+    fits = [(other("set_id").over(by_size) != F.col("set_id")) & (100 * low >= min_percent * high) for other, (low, high) in ((F.lag, smaller), (F.lead, larger))]
+    leading = leading_grams(docs, gram_words, min_percent, order).withColumn("common", fits[0] | fits[1] | (F.col("share") > 0))
     leading = staged(leading.where("common").drop("common", "share"), "leading-grams")
     members = leading.select("set_id").distinct().join(sets, "set_id").select("doc_id")
-    fragments = staged(set_fragments(docs.join(members.hint("merge"), "doc_id", "left_semi"), gram_words, order), "set-fragments")
+    fragments = staged(set_fragments(docs.join(members, "doc_id", "left_semi"), gram_words, order), "set-fragments")
 
     components = tried = None
     for step in range(HUB_ROUNDS + 1):
