@@ -66,6 +66,13 @@ def order_line_interval_join(
     return ln.join(h, cond, "inner").select(*JOINED_COLUMNS, F.greatest("h_ts", "l_ts").alias("event_ts"))
 
 
+def header_line_pairs(headers: DataFrame, lines: DataFrame, lower_seconds: int = 5, upper_seconds: int = 5) -> DataFrame:
+    """The same pairs by their keys: order_id, user_id, detail_id, product_id, and the record times header_ts and line_ts."""
+    h, ln, cond = _bucketed_sides(headers, lines, lower_seconds, upper_seconds)
+    return ln.join(h, cond, "inner").select(
+        "order_id", "user_id", "detail_id", "product_id", F.col("h_ts").alias("header_ts"), F.col("l_ts").alias("line_ts"))
+
+
 def lines_with_header(
     headers: DataFrame,
     lines: DataFrame,

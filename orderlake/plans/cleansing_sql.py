@@ -126,6 +126,7 @@ ORDER_TOTALS_SQL = _with(
 JOINED_LINES_SQL = _with(_BASE_CTES, f"SELECT {_JOINED_COLS}, event_ts FROM joined")
 LINES_WITH_USER_SQL = _with(_BASE_CTES, f"SELECT {_JOINED_COLS}, user_name, user_level, user_city, event_ts FROM with_user")
 WIDE_LINES_SQL = _with(_BASE_CTES, f"SELECT {_WIDE_COLS}, event_ts FROM wide")
+PUBLISHED_WIDE_SQL = _with(_BASE_CTES, f"SELECT {_WIDE_COLS} FROM wide")
 DIMENSION_MISSES_SQL = _with(
     _BASE_CTES,
     "SELECT 'user' AS dimension, user_id AS key, COUNT(*) AS line_count FROM joined "

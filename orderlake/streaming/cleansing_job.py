@@ -29,10 +29,10 @@ from orderlake.operators.decode import decode_order_lines, decode_orders, decode
 from orderlake.operators.enrich import enrich_product, enrich_user
 from orderlake.operators.interval_join import order_line_interval_join
 from orderlake.operators.validate import valid_order_lines, valid_orders
-from orderlake.schemas import WIDE_COLUMNS
+from orderlake.schemas import ENVELOPE, WIDE_COLUMNS
 from orderlake.session import SessionConf, scratch_path, use_utc
-from orderlake.sources.archive import LINE_TOPIC, ORDER_TOPIC, table_path
-from orderlake.sources.topics import publish_to_kafka, stream_topic_files
+from orderlake.sources.archive import LINE_TOPIC, ORDER_TOPIC, WIDE_TOPIC, table_path
+from orderlake.sources.topics import publish_to_kafka, publish_to_stored_topic, stream_topic_files
 from orderlake.streaming.dedup import STATE_STORE_CONF, keep_first_within_stream
 
 
@@ -63,9 +63,15 @@ def publish_to_files(sink_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def publish_to_topic(bootstrap_servers: str, topic: str) -> Callable[[DataFrame, int], None]:
-    """A batch writer that publishes the messages to a Kafka topic; a repeated batch is published again."""
-    return lambda messages, batch_id: publish_to_kafka(messages, bootstrap_servers, topic)
+def publish_to_topic(broker: str, topic: str) -> Callable[[DataFrame, int], None]:
+    """A batch writer that publishes the messages to a topic.
+
+    ``broker`` is the address of Kafka servers (``host:port``, several with commas),
+    where a repeated batch is published again, or the folder of topics kept as files.
+    """
+    if "/" in broker:
+        return lambda messages, batch_id: publish_to_stored_topic(messages, os.path.join(broker, topic), batch_id)
+    return lambda messages, batch_id: publish_to_kafka(messages, broker, topic)
 
 
 def enrich_and_publish(
@@ -126,10 +132,11 @@ def run_order_cleansing(
     lines_path: str,
     users_path: str,
     products_path: str,
-    sink_path: str,
+    sink_path: str | None,
     checkpoint: str,
     watermark: str = "1 hour",
     state_partitions: int | None = None,
+    publish: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
     """Process everything currently in the topic folders, then stop.
 
@@ -138,7 +145,8 @@ def run_order_cleansing(
     join emits each pair as soon as it matches, so the run skips the trailing
     batch that would only evict state; the next run evicts it instead.
     ``state_partitions`` sets the state partitions of a new checkpoint
-    (default: the session's shuffle partitions).
+    (default: the session's shuffle partitions).  Messages go to files under
+    ``sink_path``, or to ``publish`` (see :func:`publish_to_topic`).
     """
     use_utc(spark)
     options = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", "spark.sql.shuffle.partitions": state_partitions}
@@ -149,7 +157,7 @@ def run_order_cleansing(
             stream_topic_files(spark, lines_path),
             lambda: spark.read.parquet(users_path),
             lambda: spark.read.parquet(products_path),
-            publish_to_files(sink_path),
+            publish or publish_to_files(sink_path),
             checkpoint,
             available_now=True,
             watermark=watermark,
@@ -186,3 +194,17 @@ def replay_order_cleansing(spark: SparkSession, base_dir: str) -> DataFrame:
         state_partitions=spark.sparkContext.defaultParallelism,
     )
     return read_published_wide(spark, sink)
+
+
+def publish_wide_topic(spark: SparkSession, base_dir: str, broker: str | None = None, topic: str = WIDE_TOPIC) -> DataFrame:
+    """Run the cleansing job over the archived topics, publishing to ``topic`` as it goes, and decode what arrived there.
+
+    ``broker`` is a folder of topics, by default a fresh one under the checkpoint root.
+    """
+    run_dir = scratch_path(spark, "wide-topic")
+    broker = broker or os.path.join(run_dir, "topics")
+    run_order_cleansing(
+        spark, table_path(base_dir, ORDER_TOPIC), table_path(base_dir, LINE_TOPIC), table_path(base_dir, "user_info"),
+        table_path(base_dir, "product_info"), None, os.path.join(run_dir, "checkpoint"),
+        state_partitions=spark.sparkContext.defaultParallelism, publish=publish_to_topic(broker, topic))
+    return decode_wide(spark.read.schema(ENVELOPE).parquet(os.path.join(broker, topic))).select(*WIDE_COLUMNS)

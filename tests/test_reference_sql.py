@@ -4,7 +4,8 @@ import pytest
 
 from tables import data_root, duck_for
 from compare import assert_same_rows
-from orderlake.plans import cleansing, cleansing_sql, dashboard, feeds, metrics, metrics_sql, sales, stores
+from orderlake.plans import cleansing, cleansing_sql, dashboard, feeds, losses, metrics, metrics_sql, sales, stores
+from orderlake.streaming import cleansing_job
 
 # (label, query function, reference SQL, rows ordered)
 CASES = [
@@ -70,6 +71,8 @@ CASES = [
     ("user_spending_profile", sales.user_spending_profile, sales.USER_SPENDING_PROFILE_SQL, False),
     ("clean_metric_store", stores.clean_metric_store, stores.METRIC_STORE_CLEANUP_SQL, False),
     ("dashboard_from_metrics_job", stores.dashboard_from_metrics_job, stores.DASHBOARD_PANELS_SQL, False),
+    ("lost_messages", losses.cleansing_losses, losses.LOST_MESSAGES_SQL, False),
+    ("published_wide_topic", cleansing_job.publish_wide_topic, cleansing_sql.PUBLISHED_WIDE_SQL, False),
     ("topic_lateness", feeds.topic_lateness, feeds.TOPIC_LATENESS_SQL, False),
 ]
 
