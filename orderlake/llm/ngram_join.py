@@ -179,8 +179,10 @@ def pairs_between_components(placed: DataFrame, min_percent: int) -> DataFrame:
 
 def similar_pairs(pairs: DataFrame, fragments: DataFrame, min_percent: int) -> DataFrame:
     """``node, other``: the pairs whose overlap, summed over all fragments, is large enough."""
-    side = lambda name: fragments.select(F.col("set_id").alias(name), "fragment", F.col("size").alias(f"{name}_size"), F.col("grams").alias(f"{name}_grams"))
-    partial = pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"]).select(
+    # Both sides are cut down to the sets of a pair before they meet.
+    side = lambda name: fragments.select(
+        F.col("set_id").alias(name), "fragment", F.col("size").alias(f"{name}_size"), F.col("grams").alias(f"{name}_grams")).join(pairs, name)
+    partial = side("a").join(side("b"), ["a", "b", "fragment"]).select(
         "a", "b", "a_size", "b_size", F.size(F.array_intersect("a_grams", "b_grams")).alias("shared"))
     shared = F.sum("shared")
     return partial.groupBy("a", "b", "a_size", "b_size").agg(shared.alias("shared")).where(
@@ -218,7 +220,7 @@ def similar_documents(
     fits = [(other("set_id").over(by_size) != F.col("set_id")) & (100 * low >= min_percent * high) for other, (low, high) in ((F.lag, smaller), (F.lead, larger))]
     leading = leading_grams(docs, gram_words, min_percent, order).withColumn("common", fits[0] | fits[1] | (F.col("share") > 0))
     leading = staged(leading.where("common").drop("common", "share"), "leading-grams")
-    members = leading.select("set_id").distinct().join(sets, "set_id").select("doc_id")
+    members = staged(leading.select("set_id").distinct().join(sets, "set_id").select("doc_id"), "compared-documents")
     fragments = staged(set_fragments(docs.join(members, "doc_id", "left_semi"), gram_words, order), "set-fragments")
 
     components = tried = None
