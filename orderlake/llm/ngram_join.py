@@ -177,13 +177,15 @@ def pairs_between_components(placed: DataFrame, min_percent: int) -> DataFrame:
         F.greatest("a_set_id", "b_set_id").alias("a"), F.least("a_set_id", "b_set_id").alias("b")).distinct()
 
 
-def similar_pairs(pairs: DataFrame, fragments: DataFrame, min_percent: int) -> DataFrame:
-    """``node, other``: the pairs whose overlap, summed over all fragments, is large enough."""
-    # Both sides are cut down to the sets of a pair before they meet.
-    side = lambda name: fragments.select(
+def similar_pairs(pairs: DataFrame, fragments: dict[str, DataFrame], min_percent: int) -> DataFrame:
+    """``node, other``: the pairs whose overlap, summed over all fragments, is large enough.
+
+    ``fragments`` holds the sets that are ``a`` or ``b`` of a pair; a fragment may come repeatedly.
+    """
+    side = lambda name: fragments[name].select(
         F.col("set_id").alias(name), "fragment", F.col("size").alias(f"{name}_size"), F.col("grams").alias(f"{name}_grams")).join(pairs, name)
     partial = side("a").join(side("b"), ["a", "b", "fragment"]).select(
-        "a", "b", "a_size", "b_size", F.size(F.array_intersect("a_grams", "b_grams")).alias("shared"))
+        "a", "b", "fragment", "a_size", "b_size", F.size(F.array_intersect("a_grams", "b_grams")).alias("shared")).distinct()
     shared = F.sum("shared")
     return partial.groupBy("a", "b", "a_size", "b_size").agg(shared.alias("shared")).where(
         (100 + min_percent) * F.col("shared") >= min_percent * (F.col("a_size") + F.col("b_size"))
@@ -220,15 +222,18 @@ def similar_documents(
     fits = [(other("set_id").over(by_size) != F.col("set_id")) & (100 * low >= min_percent * high) for other, (low, high) in ((F.lag, smaller), (F.lead, larger))]
     leading = leading_grams(docs, gram_words, min_percent, order).withColumn("common", fits[0] | fits[1] | (F.col("share") > 0))
     leading = staged(leading.where("common").drop("common", "share"), "leading-grams")
-    members = staged(leading.select("set_id").distinct().join(sets, "set_id").select("doc_id"), "compared-documents")
-    fragments = staged(set_fragments(docs.join(members, "doc_id", "left_semi"), gram_words, order), "set-fragments")
+
+    def fragments_of(pairs: DataFrame, side: str) -> DataFrame:
+        # Cut anew from the texts each time, which takes less room than keeping all sets.
+        members = staged(pairs.select(F.col(side).alias("set_id")).distinct().join(sets, "set_id").select("doc_id"), "paired-documents")
+        return set_fragments(docs.join(members, "doc_id", "left_semi"), gram_words, order)
 
     components = tried = None
     for step in range(HUB_ROUNDS + 1):
         placed = _placed(leading, components)
         pairs = pairs_with_hubs(placed, min_percent, step) if step < HUB_ROUNDS else pairs_between_components(placed, min_percent)
         pairs = staged(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "gram-pairs")
-        links = staged(similar_pairs(pairs, fragments, min_percent), "gram-links")
+        links = staged(similar_pairs(pairs, {side: fragments_of(pairs, side) for side in ("a", "b")}, min_percent), "gram-links")
         if components is None:
             components = connected_components(links)
         elif not links.isEmpty():

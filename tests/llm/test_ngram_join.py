@@ -63,5 +63,14 @@ def test_common_grams_are_dealt_to_several_tasks_without_loss(spark, documents,
     assert sorted(map(tuple, ngram_join.similar_documents(documents(texts)).collect())) == plain
 
 
+def test_repeated_rows_do_not_count_an_overlap_twice(spark, documents):
+    # Made-up words: two texts share half of their n-grams, the rarer half, and each row is stored three times.
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [f"{words('w', 40)} {words(side, 15)}" for side in "xy"] + [f"{words(side, 15)} {words(f'z{side}{n}_', 40)}" for side in "xy" for n in range(5)]
+    docs = documents(texts)
+    rows = ngram_join.similar_documents(docs.union(docs).union(docs)).collect()
+    assert sorted((row.doc_id, row.component_id) for row in rows) == sorted([(i, i) for i in range(len(texts))] * 3)
+
+
 def test_empty_table(spark, documents):
     assert ngram_join.similar_documents(documents(["x"]).limit(0)).collect() == []
