@@ -1,7 +1,7 @@
 """Mix sources to target weights: Sainte-Lague apportionment of equal blocks of words.
 
-Each source's documents form one stream of words, laid out over shards in a
-seeded order and cut into equal blocks.  A source's target becomes a whole
+Each source's documents form one stream of words, laid out over as many shards
+as its size calls for, in a seeded order, and cut into equal blocks.  A source's target becomes a whole
 number of blocks, and so does the part of every shard; each shard then gives
 its first blocks in the seeded order, starting again from the top when it must
 repeat them.
@@ -20,8 +20,9 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5
 MAX_REPEATS = 2
 BLOCK_WORDS = 16
-WORDS_PER_SHARD = 1_000_000
-MAX_SHARDS = 10_000
+# Shards are that large at least, thousands of blocks, unless the source itself is smaller.
+WORDS_PER_SHARD = 100_000
+MAX_SOURCE_SHARDS = 10_000
 SEED = 17
 
 
@@ -90,24 +91,23 @@ def mix_sources(
     turn = np.resize(np.array(weights, float), len(totals))
     targets = capped_targets(turn, max_repeats * source_sizes, total_share * source_sizes.sum())
     quotas = apportion(targets, int(round(targets.sum() / BLOCK_WORDS)))
+    shards = np.clip(source_sizes // WORDS_PER_SHARD, 1, MAX_SOURCE_SHARDS)
     sources = spark.createDataFrame(
-        [(row["source"], int(row["size"]), float(t), int(q)) for row, t, q in zip(totals, targets, quotas)],
-        "source string, source_size long, target double, source_blocks long")
+        [(row["source"], int(row["size"]), float(t), int(q), int(n)) for row, t, q, n in zip(totals, targets, quotas, shards)],
+        "source string, source_size long, target double, source_blocks long, shards long")
 
-    n_shards = int(np.clip(np.ceil(source_sizes.sum() / WORDS_PER_SHARD), 1, MAX_SHARDS))
-    sharded = sizes.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(n_shards)))
+    same_source = lambda a, b: a["source"].eqNullSafe(b["source"])
+    sharded = sizes.join(F.broadcast(sources), same_source(sizes, sources)).drop(sources["source"]).withColumn(
+        "shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("shards")))
 
     def share_out(shards: pd.DataFrame) -> pd.DataFrame:
         shards = shards.sort_values("shard")
         return shards.assign(blocks=apportion(shards["shard_size"].to_numpy(), int(shards["source_blocks"].iloc[0])))
 
-    same_source = lambda a, b: a["source"].eqNullSafe(b["source"])
-    shard_sizes = sharded.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"))
     shard_quotas = (
-        shard_sizes.join(F.broadcast(sources), same_source(shard_sizes, sources)).drop(sources["source"])
+        sharded.groupBy("source", "shard", "source_blocks").agg(F.sum("size").alias("shard_size"))
         .groupBy("source")
-        .applyInPandas(share_out, "source string, shard long, shard_size long, source_size long, target double, "
-                                  "source_blocks long, blocks long")
+        .applyInPandas(share_out, "source string, shard long, source_blocks long, shard_size long, blocks long")
     )
     in_order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
     placed = sharded.withColumn("end", F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
