@@ -34,7 +34,10 @@ _CHUNK_BYTES = 4 << 20
 
 @dataclass
 class PieceTable:
-    """A model's pieces as bytes, in merge order, for one byte-pair model with byte fallback."""
+    """A model's pieces as bytes, in merge order, for one byte-pair model with byte fallback.
+
+    Tasks get its fields, which they can read without this package, and build it anew.
+    """
 
     texts: list[bytes]
     """Bytes of every id, with a plain space for the model's space mark; empty for control pieces."""
@@ -203,18 +206,19 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
     ``model_path`` is a byte-pair SentencePiece model with byte fallback and no
     normalisation rules, readable by the driver.  NULL and empty texts have no
     tokens.  The model spells a space as U+2581, so this character in a text
-    becomes a space before encoding.
+    becomes a space before encoding and is not given back.
     """
-    table = docs.sparkSession.sparkContext.broadcast(PieceTable.load(model_path))
-    docs = docs.select(F.col(id_column).alias("doc_id"), F.translate(F.col(text_column), _MARK, " ").alias("text"))
+    table = docs.sparkSession.sparkContext.broadcast(vars(PieceTable.load(model_path)))
+    docs = docs.select(F.col(id_column).alias("doc_id"), F.translate(F.col(text_column), _MARK, " ").alias("text"),
+                       F.coalesce(F.contains(F.col(text_column), F.lit(_MARK)), F.lit(False)).alias("marked"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = table.value
+        pieces = PieceTable(**table.value)
         for batch in batches:
             for part, data, offsets in text_chunks(batch, "text", _CHUNK_BYTES):
                 ids, first = encode_bytes(*_with_leading_space(data, offsets), pieces)
                 decodes = pa.array(decode_ids(ids, first, pieces), pa.string())
-                decodes = pc.equal(decodes, pc.fill_null(part.column("text"), ""))
+                decodes = pc.and_not(pc.equal(decodes, pc.fill_null(part.column("text"), "")), part.column("marked"))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids)),
                      pa.array(np.diff(first)), decodes],
@@ -227,14 +231,15 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
 
 def decode_tokens(tokens: DataFrame, model_path: str, id_column: str = "doc_id", ids_column: str = "token_ids") -> DataFrame:
     """``doc_id, text``: the text that each row's token ids spell; NULL gives an empty text."""
-    table = tokens.sparkSession.sparkContext.broadcast(PieceTable.load(model_path))
+    table = tokens.sparkSession.sparkContext.broadcast(vars(PieceTable.load(model_path)))
     tokens = tokens.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(ids_column), F.array()).alias("token_ids"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = PieceTable(**table.value)
         for batch in batches:
             column = batch.column("token_ids")
             first = np.concatenate([[0], np.cumsum(pc.list_value_length(column).to_numpy())])
-            texts = decode_ids(column.flatten().to_numpy(), first, table.value)
+            texts = decode_ids(column.flatten().to_numpy(), first, pieces)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
 
     return tokens.mapInArrow(rows, T.StructType([tokens.schema["doc_id"], T.StructField("text", T.StringType())]))
