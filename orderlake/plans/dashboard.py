@@ -258,9 +258,7 @@ def resampled_order_trend(
     """
     end = _instant(end or as_of)
     start = _instant(start) if start else end - timedelta(hours=6)
-    rows = _table(spark, base_dir, "metrics_time_window").where(
-        F.col("window_start").between(_lit(start), _lit(end))
-    )
+    rows = _started(_table(spark, base_dir, "metrics_time_window"), start, end + timedelta(microseconds=1))
     if window_type is not None:
         rows = rows.where(F.col("window_type") == window_type)
     return (

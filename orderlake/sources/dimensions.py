@@ -1,7 +1,15 @@
-"""The user and product dimensions: reading, and validated replacement loads."""
+"""The user and product dimensions: reading, and validated replacement loads.
+
+A loaded dimension is a folder of versions, ``version=1`` and so on.  A load
+writes the next one; readers take the newest that is complete, so they see the
+old table until the new one is whole, and keep it when a load fails.  Old
+versions stay until the folder's owner removes them.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,20 +49,42 @@ def check_dimension(rows: DataFrame, schema: T.StructType, key: str) -> dict:
     return {k: int(v or 0) for k, v in summary.asDict().items()}
 
 
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The versions stored under ``path``, and whether each is complete: Spark marks a whole table with a last file."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [entry.getPath() for entry in files.listStatus(folder)] if files.exists(folder) else []
+    return {
+        int(version.getName().removeprefix("version=")): files.exists(jvm.org.apache.hadoop.fs.Path(version, "_SUCCESS"))
+        for version in found if version.getName().startswith("version=")
+    }
+
+
+def read_dimension(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the dimension under ``path``, or the plain table stored there."""
+    complete = [number for number, whole in _versions(spark, path).items() if whole]
+    return spark.read.parquet(os.path.join(path, f"version={max(complete)}") if complete else path)
+
+
 def load_dimension(rows: DataFrame, schema: T.StructType, key: str, target_path: str) -> DataFrame:
     """Validate ``rows`` and replace the stored dimension table, then read it back.
 
     The rows are cast to ``schema``.  The load fails before anything is written,
     leaving any previous table in place, when a field is NULL or ``key`` repeats
-    (exact comparison).  Otherwise the table is overwritten as a whole.
+    (exact comparison).  Otherwise they become the next version under
+    ``target_path``, which :func:`read_dimension` returns once it is complete.  Of
+    two loads at the same time, one fails.
     """
     typed = conform(rows, schema)
     report = check_dimension(typed, schema, key)
     problems = {k: v for k, v in report.items() if k != "rows" and v}
     if problems:
         raise DimensionLoadError(f"dimension load rejected: {problems}")
-    typed.write.mode("overwrite").parquet(target_path)
-    return rows.sparkSession.read.schema(schema).parquet(target_path)
+    spark = rows.sparkSession
+    version = max(_versions(spark, target_path), default=0) + 1
+    typed.write.parquet(os.path.join(target_path, f"version={version}"))
+    return read_dimension(spark, target_path)
 
 
 def load_user_info(rows: DataFrame, target_path: str) -> DataFrame:

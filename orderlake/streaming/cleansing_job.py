@@ -32,6 +32,7 @@ from orderlake.operators.validate import valid_order_lines, valid_orders
 from orderlake.schemas import ENVELOPE, WIDE_COLUMNS
 from orderlake.session import SessionConf, scratch_path, use_utc
 from orderlake.sources.archive import LINE_TOPIC, ORDER_TOPIC, WIDE_TOPIC, table_path
+from orderlake.sources.dimensions import read_dimension
 from orderlake.sources.topics import publish_to_kafka, publish_to_stored_topic, stream_topic_files
 from orderlake.streaming.dedup import STATE_STORE_CONF, keep_first_within_stream
 
@@ -155,8 +156,8 @@ def run_order_cleansing(
             spark,
             stream_topic_files(spark, orders_path),
             stream_topic_files(spark, lines_path),
-            lambda: spark.read.parquet(users_path),
-            lambda: spark.read.parquet(products_path),
+            lambda: read_dimension(spark, users_path),
+            lambda: read_dimension(spark, products_path),
             publish or publish_to_files(sink_path),
             checkpoint,
             available_now=True,

@@ -15,7 +15,7 @@ from tables import data_root
 from orderlake.plans import cleansing, dashboard, metrics
 from orderlake.schemas import ENVELOPE
 from orderlake.sources.archive import read_table, read_topic
-from orderlake.sources.dimensions import DimensionLoadError, load_product_info, load_user_info
+from orderlake.sources.dimensions import DimensionLoadError, load_product_info, load_user_info, read_dimension
 from orderlake.sources.metric_store import read_metric_table, write_metric_table
 from orderlake.streaming import cleansing_job, metrics_job
 
@@ -173,7 +173,7 @@ def test_reports_read_only_the_days_they_ask_for(spark, base, tmp_path):
         write_metric_table(read_table(spark, base, table).dropDuplicates(["window_start", *(
             ["window_type"] if table == "metrics_time_window" else ["city"])]), store, table)
     for report in (dashboard.today_sales, dashboard.order_trend_last_hour, dashboard.sales_trend, dashboard.weekly_volume,
-                   dashboard.top_cities_last_6h, dashboard.low_order_rate_alerts):
+                   dashboard.top_cities_last_6h, dashboard.low_order_rate_alerts, dashboard.resampled_order_trend):
         plan = report(spark, store)._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(day" in plan, report.__name__
     assert dashboard.today_sales(spark, store).collect() == dashboard.today_sales(spark, base).collect()
@@ -189,7 +189,7 @@ def test_dimension_loads_reject_bad_rows_and_keep_the_old_table(spark, base, tmp
         load_user_info(users.unionByName(users.limit(1)), target)
     with pytest.raises(DimensionLoadError):
         load_user_info(users.withColumn("city", F.when(F.col("user_level") == 1, None).otherwise(F.col("city"))), target)
-    assert spark.read.parquet(target).count() == users.count()
+    assert read_dimension(spark, target).count() == users.count()
     products = read_table(spark, base, "product_info")
     stored = load_product_info(products, str(tmp_path / "product_info"))
     assert stored.schema["price"].dataType.simpleString() == "decimal(10,2)"
@@ -212,6 +212,22 @@ def test_growth_figures_are_null_without_an_earlier_period(spark, tmp_path):
     assert dashboard.current_order_rate(spark, base).first().current_order_rate == 4
 
 
+def test_a_dimension_load_that_fails_midway_leaves_the_old_version(spark, base, tmp_path, monkeypatch):
+    from orderlake.sources import dimensions
+
+    target = str(tmp_path / "user_info")
+    users = read_table(spark, base, "user_info")
+    load_user_info(users.limit(50), target)
+    # One row cannot be written, which the check before the write does not notice.
+    broken = users.repartition(4).withColumn("city", F.when(F.col("user_id") == users.first().user_id, F.raise_error(F.lit("lost"))).otherwise(F.col("city")))
+    with monkeypatch.context() as patched:
+        patched.setattr(dimensions, "check_dimension", lambda *_: {"rows": 1})
+        with pytest.raises(Exception, match="lost"):
+            load_user_info(broken, target)
+    assert read_dimension(spark, target).count() == 50
+    assert load_user_info(users, target).count() == read_dimension(spark, target).count() == users.count()
+
+
 def test_metrics_job_takes_another_table_writer_and_console_sink_runs(spark, base, tmp_path):
     from orderlake.sources.topics import stream_topic_files
     from orderlake.streaming.sinks import start_console_sink
