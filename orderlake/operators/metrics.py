@@ -67,14 +67,20 @@ def time_window_metrics(paid: DataFrame, time_col: str = "event_ts", grains=TIME
             F.sum("detail_amount").alias("total"),
             F.max("detail_amount").alias("top"),
         )
+        .select("w.start", "n", "total", "top")
     )
+    return roll_up_windows(base, grains)
+
+
+def roll_up_windows(base: DataFrame, grains=TIME_WINDOW_GRAINS) -> DataFrame:
+    """The time-window table from partial rows: start of a finest window, n (lines), total and top (largest amount)."""
     fanned = base.select(
         F.explode(
             F.array(
                 *[
                     F.struct(
                         F.lit(label).alias("window_type"),
-                        floor_to(F.col("w.start"), minutes * 60).alias("window_start"),
+                        floor_to(F.col("start"), minutes * 60).alias("window_start"),
                         F.lit(minutes).alias("minutes"),
                     )
                     for label, minutes in grains
