@@ -5,7 +5,9 @@ row is kept, and a later row is kept when its event_ts is at least ``ttl``
 after the last kept row's.  Dropped rows do not extend the memory, so repeats
 at 0, 1800, 3599, 3600, 4000 and 7200 s keep 0, 3600 and 7200.
 
-Batch plan, built so that no hot key ever meets in one task unbounded:
+Batch plan, built so that no hot key ever meets in one task unbounded.  All steps
+handle keys, times and positions only; the records themselves are fetched once,
+by position, for the rows that stay.
 
 1. One partially aggregated ``groupBy(key)`` finds each key's first row, its
    row count and the span between its first and last record time.  Keys whose
@@ -26,7 +28,7 @@ Batch plan, built so that no hot key ever meets in one task unbounded:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.timecols import floor_div
@@ -37,32 +39,35 @@ _MICROS = 1_000_000
 FOLD_LIMIT = 100_000
 
 
-def _order_key() -> Column:
-    return F.struct(F.col("event_ts"), F.col("partition"), F.col("offset"))
-
-
 def keep_first_within(
     rows: DataFrame, key: str, ttl_seconds: int = 3600, fold_limit: int = FOLD_LIMIT
 ) -> DataFrame:
     """Keep the first row per ``key`` and each row at least ``ttl_seconds`` after
-    the last kept one.  ``rows`` needs event_ts, partition and offset."""
-    ttl = ttl_seconds * _MICROS
+    the last kept one.  ``rows`` needs event_ts, partition and offset; rows equal in
+    all three and the key are copies, of which one stays.  Rows without a key are
+    left out."""
+    place = [key, "event_ts", "partition", "offset"]
+    kept = _kept_places(rows.select(*place).where(F.col(key).isNotNull()), key, ttl_seconds * _MICROS, fold_limit)
+    return rows.join(kept, place, "left_semi").dropDuplicates(place).select(*rows.columns)
+
+
+def _kept_places(rows: DataFrame, key: str, ttl: int, fold_limit: int) -> DataFrame:
+    """The key, event_ts, partition and offset of every row that stays."""
     cols = rows.columns
     ts_us = F.unix_micros(F.col("event_ts"))
     checkpoint_root(rows.sparkSession)
     # One row per key; pinned once so every branch below (and the check for
     # large keys) reads it instead of aggregating the input again.
     per_key = rows.groupBy(key).agg(
-        F.min_by(F.struct(*cols), _order_key()).alias("first"),
+        F.min(F.struct("event_ts", "partition", "offset")).alias("first"),
         (F.max(ts_us) - F.min(ts_us)).alias("span_us"),
         F.count(F.lit(1)).alias("n"),
     ).checkpoint()
-    short = per_key.where(F.col("span_us") < ttl).select("first.*")
+    short = per_key.where(F.col("span_us") < ttl).select(key, "first.*")
     long_keys = per_key.where(F.col("span_us") >= ttl).select(key, "n")
     long_rows = rows.join(long_keys.select(key), key, "left_semi")
-    instants = long_rows.groupBy(key, "event_ts").agg(
-        F.min_by(F.struct(*cols), F.struct("partition", "offset")).alias("r")
-    ).select(key, F.unix_micros("event_ts").alias("t"), "r")
+    instants = long_rows.groupBy(key, "event_ts").agg(F.min(F.struct("partition", "offset")).alias("at")).select(
+        key, F.unix_micros("event_ts").alias("t"), F.struct(key, "event_ts", "at.partition", "at.offset").alias("r"))
     small = instants.join(long_keys.where(F.col("n") <= fold_limit).select(key), key, "left_semi")
     out = short.unionByName(_fold_whole_keys(small, key, ttl, cols))
     large_keys = long_keys.where(F.col("n") > fold_limit).select(key)

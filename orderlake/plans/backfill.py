@@ -4,7 +4,7 @@ The wide lines are computed and stored once, so all five metric tables are
 built from stored rows rather than by re-running the cleansing flow five times.
 A period is rebuilt in whole UTC days, each of which replaces what was stored
 for it: a rerun neither duplicates rows nor leaves any that have lost their
-source.
+source.  Only the orders and lines that occur in these days are cleaned.
 """
 
 from __future__ import annotations
@@ -38,6 +38,13 @@ def _day_key(value, round_up: bool = False) -> int | None:
     return int((instant - timedelta(microseconds=1) if round_up else instant).strftime("%Y%m%d"))
 
 
+def _day_start(day: int | None, days_later: int = 0) -> datetime | None:
+    """Midnight UTC at the beginning of a day, or of one that follows it."""
+    if day is None:
+        return None
+    return datetime.strptime(str(day), "%Y%m%d").replace(tzinfo=timezone.utc) + timedelta(days=days_later)
+
+
 def _in_days(rows: DataFrame, first_day: int | None, last_day: int | None) -> DataFrame:
     if first_day is not None:
         rows = rows.where(F.col("day") >= first_day)
@@ -63,7 +70,7 @@ def backfill_metrics(
     line's event_ts, the later record time of its header and line.
     """
     first_day, last_day = _day_key(start), _day_key(end, round_up=True)
-    wide = archived_flow(spark, base_dir).wide.select(*WIDE_COLUMNS, "event_ts")
+    wide = archived_flow(spark, base_dir, _day_start(first_day), _day_start(last_day, 1)).wide.select(*WIDE_COLUMNS, "event_ts")
     wide = stage_table(
         _in_days(wide.withColumn("day", utc_day_key(F.col("event_ts"))), first_day, last_day), "backfilled-lines")
     replace_days(wide, os.path.join(out_dir, "wide_lines"), ["event_ts"], first_day, last_day)

@@ -11,9 +11,10 @@ archived topics, e.g. to backfill or to audit the live job.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.decode import decode_order_lines, decode_orders, decode_wide, encode_wide
@@ -47,7 +48,8 @@ class CleansingFlow:
     Each stage is built once per flow.  With ``staged``, the parsed headers and
     lines, flagged as decoded and valid, are written once (see
     :func:`stage_table`): deduplication reads the valid ones several times,
-    and stage counts read the flags.
+    and stage counts read the flags.  With ``start`` or ``end``, the flow holds only
+    the messages that wide lines of that period depend on.
     """
 
     raw_orders: DataFrame
@@ -58,6 +60,24 @@ class CleansingFlow:
     lower_seconds: int = 5
     upper_seconds: int = 5
     staged: bool = False
+    start: datetime | None = None
+    end: datetime | None = None
+
+    def _parsed(self, raw: DataFrame, fields, rule: Column, key: str, name: str) -> DataFrame:
+        slack = timedelta(seconds=max(self.lower_seconds, self.upper_seconds))
+        parse = lambda messages: parse_messages(messages, fields).withColumn("valid", F.col("decoded") & rule)
+        if self.end is not None:
+            raw = raw.where(F.col("timestamp") < F.lit(self.end + slack))
+        if self.start is None:
+            rows = parse(raw)
+        else:
+            # Whether a message is a repeat depends on all earlier ones with its key.
+            since = F.lit(self.start - slack)
+            rows = parse(raw.where(F.col("timestamp") >= since))
+            rows = stage_table(rows, f"{name}-of-period") if self.staged else rows
+            earlier = parse(raw.where(F.col("timestamp") < since)).where("valid")
+            rows = rows.unionByName(earlier.join(rows.where("valid").select(key).distinct(), key, "left_semi"))
+        return stage_table(rows, name) if self.staged else rows
 
     @cached_property
     def decoded_orders(self) -> DataFrame:
@@ -66,9 +86,7 @@ class CleansingFlow:
     @cached_property
     def parsed_orders(self) -> DataFrame:
         """Every header message with its fields and ``decoded`` / ``valid`` flags."""
-        rows = parse_messages(self.raw_orders, ORDER_FIELDS)
-        rows = rows.withColumn("valid", F.col("decoded") & order_rule())
-        return stage_table(rows, "parsed-orders") if self.staged else rows
+        return self._parsed(self.raw_orders, ORDER_FIELDS, order_rule(), "order_id", "parsed-orders")
 
     @cached_property
     def valid_orders(self) -> DataFrame:
@@ -85,9 +103,7 @@ class CleansingFlow:
     @cached_property
     def parsed_lines(self) -> DataFrame:
         """Every line message with its fields and ``decoded`` / ``valid`` flags."""
-        rows = parse_messages(self.raw_lines, LINE_FIELDS)
-        rows = rows.withColumn("valid", F.col("decoded") & line_rule())
-        return stage_table(rows, "parsed-lines") if self.staged else rows
+        return self._parsed(self.raw_lines, LINE_FIELDS, line_rule(), "detail_id", "parsed-lines")
 
     @cached_property
     def valid_lines(self) -> DataFrame:
@@ -110,8 +126,8 @@ class CleansingFlow:
         return enrich_product(self.with_user, self.product_info)
 
 
-def archived_flow(spark: SparkSession, base_dir: str) -> CleansingFlow:
-    """The cleansing flow over the archived topics and stored dimensions."""
+def archived_flow(spark: SparkSession, base_dir: str, start: datetime | None = None, end: datetime | None = None) -> CleansingFlow:
+    """The cleansing flow over the archived topics and stored dimensions, whole or for the wide lines of a period."""
     use_utc(spark)
     return CleansingFlow(
         raw_orders=read_topic(spark, base_dir, ORDER_TOPIC),
@@ -119,6 +135,8 @@ def archived_flow(spark: SparkSession, base_dir: str) -> CleansingFlow:
         user_info=read_table(spark, base_dir, "user_info"),
         product_info=read_table(spark, base_dir, "product_info"),
         staged=True,
+        start=start,
+        end=end,
     )
 
 
