@@ -4,8 +4,8 @@ import pytest
 
 from tables import data_root, duck_for
 from compare import assert_same_rows
-from orderlake.plans import cleansing, cleansing_sql, dashboard, feeds, losses, metrics, metrics_sql, sales, stores
-from orderlake.streaming import cleansing_job
+from orderlake.plans import cleansing, cleansing_sql, customers, dashboard, feeds, losses, metrics, metrics_sql, recovery, sales, stores
+from orderlake.streaming import cleansing_job, topic_archive
 
 # (label, query function, reference SQL, rows ordered)
 CASES = [
@@ -73,6 +73,11 @@ CASES = [
     ("dashboard_from_metrics_job", stores.dashboard_from_metrics_job, stores.DASHBOARD_PANELS_SQL, False),
     ("lost_messages", losses.cleansing_losses, losses.LOST_MESSAGES_SQL, False),
     ("published_wide_topic", cleansing_job.publish_wide_topic, cleansing_sql.PUBLISHED_WIDE_SQL, False),
+    ("lost_line_recovery", recovery.recover_lost_lines, recovery.LOST_LINE_RECOVERY_SQL, False),
+    ("topic_archive", topic_archive.archive_topics, topic_archive.TOPIC_ARCHIVE_SQL, False),
+    ("buyer_retention", customers.buyer_retention, customers.BUYER_RETENTION_SQL, False),
+    ("products_bought_together", customers.products_bought_together, customers.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    ("product_demand_forecast", customers.product_demand_forecast, customers.PRODUCT_DEMAND_SQL, False),
     ("topic_lateness", feeds.topic_lateness, feeds.TOPIC_LATENESS_SQL, False),
 ]
 
