@@ -4,35 +4,80 @@ A payload larger than ``CHUNK_BYTES`` becomes several rows of one record: the
 first chunk is its ``response``, the others are its ``continuation`` records,
 as the format's segmentation lays down.  One row is one record in the file, so
 Spark's own text writer and reader store them, with its usual commit of
-finished tasks.  A whole payload is held only where the input row is split; all
-later steps, reading included, see one chunk at a time.
+finished tasks.  A payload is whole only in the input row; it is hashed and cut
+there in slices, and every later step, reading included, sees one chunk at a time.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 CHUNK_BYTES = 1 << 20
 # Payloads below this size are always stored, even if equal to another one.
 MIN_REVISIT_BYTES = 0
 
 _MARK = "WARC/1.0\r\n"
+# The format's name for a revisit whose payload has the same digest.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _RECORD_END = "\r\n\r\n"
 
 
-def base32_sha1(payload: Column) -> Column:
-    """The SHA-1 digest of binary data as 32 upper-case base32 digits."""
-    digits = F.sha1(payload)
-    # Five hexadecimal digits are four base32 digits.
-    parts = [F.lpad(F.conv(F.substring(digits, 1 + 5 * i, 5), 16, 32), 4, "0") for i in range(8)]
-    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+def _chunk_ends(payload: memoryview, chunk_bytes: int) -> list[int]:
+    """Where the chunks of a payload end: at most ``chunk_bytes`` apart, and within every line that opens a record."""
+    ends, at = [], 0
+    for stop in [*(mark.start() + len(b"WARC/1.") for mark in re.finditer(_MARK.encode(), payload)), len(payload)]:
+        ends += [*range(at + chunk_bytes, stop, chunk_bytes), stop]
+        at = stop
+    return ends
+
+
+def _cut_payloads(pages: DataFrame, chunk_bytes: int, heads_only: bool) -> DataFrame:
+    """Chunk rows of (``page_id, url, payload``), each with the size and digest of its whole payload.
+
+    The payload is hashed slice by slice where Arrow holds it and is never copied
+    whole.  With ``heads_only``, every page gives one row without payload.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out, held = [], 0
+            for page, url, value in zip(*(batch.column(name) for name in ("page_id", "url", "payload"))):
+                payload = memoryview(value.as_buffer())
+                ends, digest = _chunk_ends(payload, chunk_bytes), hashlib.sha1()
+                bounds = list(zip([0, *ends], ends))
+                for start, end in bounds:
+                    digest.update(payload[start:end])
+                about = (len(payload), base64.b32encode(digest.digest()).decode(), len(ends))
+                for number, (start, end) in enumerate(bounds[:1] if heads_only else bounds):
+                    chunk = b"" if heads_only else bytes(payload[start:end])
+                    out.append((page.as_py(), url.as_py(), *about, number, chunk))
+                    held += len(chunk)
+                    if held >= chunk_bytes:
+                        yield _batch(out, schema)
+                        out, held = [], 0
+            yield _batch(out, schema)
+
+    names = [("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("n_chunks", pa.int32()), ("chunk_number", pa.int32()), ("chunk", pa.binary())]
+    page_type = pages.schema["page_id"].dataType
+    schema = pa.schema([("page_id", to_arrow_type(page_type)), ("url", pa.string()), *names])
+    return pages.mapInArrow(rows, T.StructType([
+        T.StructField("page_id", page_type), T.StructField("url", T.StringType()), T.StructField("payload_bytes", T.LongType()),
+        T.StructField("payload_digest", T.StringType()), T.StructField("n_chunks", T.IntegerType()),
+        T.StructField("chunk_number", T.IntegerType()), T.StructField("chunk", T.BinaryType())]))
+
+
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(values, kind.type) for values, kind in zip(columns, schema)], schema=schema)
 
 
 def record_chunks(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -41,27 +86,23 @@ def record_chunks(pages: DataFrame, min_revisit_bytes: int = MIN_REVISIT_BYTES,
     Of equal payloads of ``min_revisit_bytes`` or more, the smallest ``page_id`` keeps
     the payload; the others refer to it.  A chunk never holds the line that opens a
     record: a payload with such a line is cut within it, so files can be read
-    record by record.
+    record by record.  Within a partition, a page's chunks follow each other.
     """
-    # The split keeps both sides of the cut.
-    pieces = F.split(F.coalesce("html", F.lit("")), r"(?<=WARC/1\.)(?=0\r\n)")
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"), pieces.alias("pieces"))
-    digests = pages.select("page_id", F.octet_length("payload").alias("size"), base32_sha1(F.col("payload")).alias("digest"))
+    pages = pages.select("page_id", F.col("url").cast("string").alias("url"), F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
+    heads = _cut_payloads(pages, chunk_bytes, heads_only=True).select("page_id", "payload_bytes", "payload_digest")
     originals = (
-        digests.where(F.col("size") >= min_revisit_bytes).groupBy("digest", "size")
+        heads.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("payload_digest", "payload_bytes")
         .agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     )
-    revisits = digests.join(originals, ["digest", "size"]).where("page_id <> refers_to").select("page_id", "refers_to")
-    starts = lambda piece: F.sequence(F.lit(1), F.greatest(F.octet_length(piece), F.lit(1)), F.lit(chunk_bytes))
-    chunks = F.flatten(F.transform("pieces", lambda piece: F.transform(
-        starts(piece), lambda at: F.substring(piece.cast("binary"), at, F.lit(chunk_bytes)))))
+    revisits = heads.join(originals, ["payload_digest", "payload_bytes"]).where("page_id <> refers_to").select("page_id", "refers_to")
+    stored = F.col("refers_to").isNull()
+    # A page's chunks come from one task, so they also stay together where Spark splits a skewed partition.
     return (
-        pages.join(revisits, "page_id", "left")
-        .select("page_id", "url", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
-                base32_sha1(F.col("payload")).alias("payload_digest"),
-                F.when(F.col("refers_to").isNull(), chunks).otherwise(F.array(F.lit(b""))).alias("chunks"))
-        .select("*", F.size("chunks").alias("n_chunks"), F.posexplode("chunks").alias("chunk_number", "chunk"))
-        .drop("chunks")
+        _cut_payloads(pages, chunk_bytes, heads_only=False).join(revisits, "page_id", "left")
+        .where(stored | (F.col("chunk_number") == 0))
+        .withColumn("chunk", F.when(stored, F.col("chunk")).otherwise(F.lit(b"")))
+        .withColumn("n_chunks", F.when(stored, F.col("n_chunks")).otherwise(1))
+        .sortWithinPartitions("page_id", "chunk_number")
     )
 
 
@@ -77,6 +118,7 @@ def write_archive(chunks: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         ("WARC-Target-URI", F.when(first, F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "%20"))),
         ("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha1:"), F.col("payload_digest")))),
         ("WARC-Refers-To", F.when(F.col("refers_to").isNotNull(), record_id(F.col("refers_to"), F.lit(0)))),
+        ("WARC-Profile", F.when(F.col("refers_to").isNotNull(), _SAME_PAYLOAD)),
         ("WARC-Segment-Number", F.when(F.col("n_chunks") > 1, (F.col("chunk_number") + 1).cast("string"))),
         ("WARC-Segment-Origin-ID", F.when(~first, record_id(F.col("page_id"), F.lit(0)))),
         ("WARC-Segment-Total-Length",
