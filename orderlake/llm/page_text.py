@@ -1,8 +1,10 @@
 """Main text of web pages from a tree-structured graphical model over their elements.
 
-Every element is main text or not.  Its tag, class names and amount of text speak
-for either; parent and child mostly agree.  One pass of sum-product messages up
-the tree and one down give each element's exact probability, in linear time.
+Every element is main text or not.  Its amount of text and its share of links speak
+for either.  How far a child follows its parent depends on the child's tag and class
+names: a paragraph mostly does, a form or a comment within an article does not.  One
+pass of sum-product messages up the tree and one down give each element's exact
+probability, in linear time.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,6 +28,7 @@ _TOKEN = re.compile(
     r"|<(?P<raw>script|style|noscript|template|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>"
     r"|<[!?][^>]*>"
+    r"|</?[a-z!?][^>]*\Z"
     r"|(?P<text>[^<]+|<)",
     re.I | re.S)
 _SPACES = re.compile(r"[\x20\x09-\x0D]+")
@@ -41,12 +44,15 @@ SIBLING_TAGS = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th"
 CONTAINER_TAGS = frozenset("ul ol dl table select body article main section div".split())
 
 # What an element's class names say about it.
-HINTS = {
-    "clutter": re.compile(
-        r"\b(?:ads?|advert\w*|banner|breadcrumb\w*|comments?|cookie\w*|consent|footer|header|login|logo|menu|modal|nav\w*|"
-        r"newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)\b", re.I),
-    "main": re.compile(r"\b(?:article|content|entry|main|post|story)\b", re.I),
-}
+HINTS = {kind: re.compile(rf"(?<![a-z])(?:{names})(?![a-z])", re.I) for kind, names in {
+    "clutter": r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?\w*|consent|gdpr|popup|modal|overlay|newsletter|subscri\w+|sign-?up|login|"
+               r"share|sharing|social|follow|related|recommend\w*|trending|popular|most-?read|more-from|side-?bar|widget|rail|notice|alert",
+    "comments": r"comment\w*|repl(?:y|ies)|responses?|discussion|disqus|respond|feedback|guest-?book",
+    "menu": r"nav\w*|menu\w*|top-?bar|tool-?bar|breadcrumbs?|tabs?|pag(?:er|ination)|tags|logo|skip-?link|links",
+    "footer": r"footer|foot|bottom|copyright|legal|imprint|colophon",
+    "header": r"header|masthead|heading",
+    "main": r"article\w*|content|entry\w*|main|post\w*|story\w*|text|prose|body",
+}.items()}
 TEXT_STEPS = (1, 25, 60)
 
 
@@ -74,14 +80,15 @@ def parse_page(source: str) -> Page:
     page = Page()
     stack = [page.open("html", "", -1)]
 
+    # Depths at which each tag is open, so that no end tag searches the stack.
+    depths = defaultdict(list, {"html": [0]})
+
     def close(tags: set[str], within: frozenset[str] = frozenset()) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            tag = page.tags[stack[depth]]
-            if tag in tags:
-                del stack[depth:]
-                return
-            if tag in within:
-                return
+        depth = max((depths[tag][-1] for tag in tags if depths[tag]), default=0)
+        if depth and all(not depths[tag] or depths[tag][-1] <= depth for tag in within):
+            for element in reversed(stack[depth:]):
+                depths[page.tags[element]].pop()
+            del stack[depth:]
 
     for token in _TOKEN.finditer(source):
         text = token["text"]
@@ -104,57 +111,81 @@ def parse_page(source: str) -> Page:
                 close(SIBLING_TAGS[tag], CONTAINER_TAGS)
             elif tag not in INLINE_TAGS:
                 close({"p"}, CONTAINER_TAGS)
+            depths[tag].append(len(stack))
             stack.append(page.open(tag, token["attributes"], stack[-1]))
     return page
 
 
-def _features(tag: str, attributes: str, size: int) -> tuple[str, str]:
+def child_kind(tag: str, attributes: str) -> str:
+    """What decides how far an element follows its parent: its class names if they say something, or else its tag."""
     names = " ".join(_NAMES.findall(attributes)) if attributes else ""
-    hint = next((kind for kind, pattern in HINTS.items() if names and pattern.search(names)), "")
-    return hint or tag, f"text {sum(size >= step for step in TEXT_STEPS)}"
+    return next((kind for kind, pattern in HINTS.items() if names and pattern.search(names)), tag)
+
+
+def text_features(page: Page) -> list[tuple[str, str]]:
+    """For each element, steps of its own amount of text and of the share of links in all that it holds."""
+    text = list(page.sizes)
+    links = [size if tag == "a" else 0 for tag, size in zip(page.tags, page.sizes)]
+    for i in range(len(text) - 1, 0, -1):
+        if page.tags[i] == "a":
+            links[i] = text[i]
+        text[page.parents[i]] += text[i]
+        links[page.parents[i]] += links[i]
+    return [(f"text {sum(size >= step for step in TEXT_STEPS)}", f"links {(2 * linked > held) + (5 * linked > held)}" if held else "empty")
+            for size, held, linked in zip(page.sizes, text, links)]
 
 
 @dataclass
 class PageModel:
-    """Log-odds of each feature, and how often a child is main text under a parent that is not (0) or is (1)."""
+    """Log-odds of each text feature, and how often a child of each kind is main text under a parent that is not (0) or is (1)."""
 
     features: dict[str, float]
-    main_child: tuple[float, float]
+    main_child: dict[str, tuple[float, float]]
+    other_kind: tuple[float, float]
 
     @classmethod
-    def train(cls, sources: list[str], smoothing: float = 0.5) -> PageModel:
-        counts, totals, children = (Counter(), Counter()), [0, 0], [[0, 0], [0, 0]]
+    def train(cls, sources: list[str], smoothing: float = 0.5, pooling: float = 0.1) -> PageModel:
+        counts, totals = (Counter(), Counter()), [0, 0]
+        children = defaultdict(lambda: [[0, 0], [0, 0]])
         for source in sources:
             page, labels = parse_page(source), []
-            for i, parent in enumerate(page.parents):
+            for i, (parent, found) in enumerate(zip(page.parents, text_features(page))):
                 mark = re.search(r'data-main="([01])"', page.attributes[i])
                 labels.append(int(mark[1]) if mark else labels[parent] if parent >= 0 else 0)
                 totals[labels[i]] += 1
-                counts[labels[i]].update(_features(page.tags[i], page.attributes[i], page.sizes[i]))
+                counts[labels[i]].update(found)
                 if parent >= 0:
-                    children[labels[parent]][labels[i]] += 1
+                    children[child_kind(page.tags[i], page.attributes[i])][labels[parent]][labels[i]] += 1
         share = lambda feature, label: (counts[label][feature] + smoothing) / (totals[label] + 2 * smoothing)
         features = {f: math.log(share(f, 1) / share(f, 0)) for f in {*counts[0], *counts[1]}}
-        return cls(features, tuple((yes + smoothing) / (no + yes + 2 * smoothing) for no, yes in children))
+        # A kind that was never seen under such a parent behaves like all kinds together, which count as ``pooling`` sightings.
+        pooled = [[sum(kind[parent][label] for kind in children.values()) + smoothing for label in (0, 1)] for parent in (0, 1)]
+        overall = tuple(yes / (no + yes) for no, yes in pooled)
+        main_child = {
+            kind: tuple((yes + pooling * mean) / (no + yes + pooling) for (no, yes), mean in zip(seen, overall)) for kind, seen in children.items()}
+        return cls(features, main_child, overall)
+
+    def potentials(self, page: Page) -> tuple[list[float], list[tuple[float, float]]]:
+        """Each element's own log-odds, and its chances to be main text under either kind of parent."""
+        own = [sum(self.features.get(f, 0.0) for f in found) for found in text_features(page)]
+        return own, [self.main_child.get(child_kind(*element), self.other_kind) for element in zip(page.tags, page.attributes)]
 
     def main_log_odds(self, page: Page) -> list[float]:
         """Log-odds that each element is main text, given the whole page."""
-        n, (from_other, from_main) = len(page.parents), self.main_child
-        own = [
-            sum(self.features.get(f, 0.0) for f in _features(page.tags[i], page.attributes[i], page.sizes[i]))
-            for i in range(n)
-        ]
-        own[0] += math.log(from_other / (1 - from_other))
+        own, follows = self.potentials(page)
+        own[0] += math.log(self.other_kind[0] / (1 - self.other_kind[0]))
 
         def through(odds: float, main: tuple[float, float], other: tuple[float, float]) -> float:
             odds = math.exp(max(-50.0, min(50.0, odds)))
             return math.log((main[0] * odds + main[1]) / (other[0] * odds + other[1]))
 
-        upward = [0.0] * n
-        for i in range(n - 1, 0, -1):
+        upward = [0.0] * len(own)
+        for i in range(len(own) - 1, 0, -1):
+            from_other, from_main = follows[i]
             upward[i] = through(own[i], (from_main, 1 - from_main), (from_other, 1 - from_other))
             own[page.parents[i]] += upward[i]
-        for i in range(1, n):
+        for i in range(1, len(own)):
+            from_other, from_main = follows[i]
             parent = own[page.parents[i]] - upward[i]
             own[i] += through(parent, (from_main, from_other), (1 - from_main, 1 - from_other))
         return own
