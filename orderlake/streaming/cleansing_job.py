@@ -46,7 +46,7 @@ def joined_stream(
     upper_seconds: int = 5,
 ) -> DataFrame:
     """Decoded, valid, deduplicated headers and lines, paired within the interval."""
-    headers = valid_orders(decode_orders(raw_orders)).withWatermark("event_ts", watermark)
+    headers = valid_orders(decode_orders(raw_orders)).drop("total_amount", "pay_time").withWatermark("event_ts", watermark)
     lines = valid_order_lines(decode_order_lines(raw_lines)).withWatermark("event_ts", watermark)
     headers = keep_first_within_stream(headers, "order_id", ttl_seconds)
     lines = keep_first_within_stream(lines, "detail_id", ttl_seconds)
