@@ -23,11 +23,11 @@ from pyspark.sql import types as T
 from orderlake.llm.staging import staged
 from orderlake.llm.textbytes import TO_LOWER, WORD_BYTES, SliceHasher, find_words, mix, ragged_index, text_chunks
 
-# Most documents of either class that the models learn from.
-MAX_PER_CLASS = 20_000
 # Words seen less often in these documents count for the shared distribution, but for neither class.
 MIN_COUNT = 2
 DISCOUNT = 0.75
+# The curve to probabilities is fitted to counts of documents whose evidence is equal to so many decimals.
+CURVE_DECIMALS = 3
 # Share of toxic words expected in a toxic text.
 TOXIC_SHARE = 0.003
 # Longer words are judged in pieces of this size that overlap by half.
@@ -185,10 +185,10 @@ def _word_ratios(model: tuple[np.ndarray, ...], data: np.ndarray, starts: np.nda
     return value[word]
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a lightly regularised logistic curve, both classes weighing the same."""
+def _fit_logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept of a lightly regularised logistic curve through points that occur ``n`` times, both classes weighing the same."""
     design = np.column_stack([x, np.ones(len(x))])
-    weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
+    weight = n * np.where(y == 1, 0.5 / max((n * y).sum(), 1), 0.5 / max((n * (1 - y)).sum(), 1))
     beta = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
@@ -198,32 +198,34 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def score_toxicity(
-    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-    max_per_class: int = MAX_PER_CLASS,
-) -> DataFrame:
+def known_to_toxic(entries: DataFrame) -> DataFrame:
+    """The beginnings that either class has counted and that go on from one known to the toxic class.
+
+    What follows a beginning that only ordinary texts have says no more about toxic
+    words, so the model grows with the words of toxic texts.
+    """
+    entries = staged(entries.where("toxic + ordinary > 0"), "word-beginnings")
+    return entries.join(entries.where("toxic > 0").select(F.col("key").alias("parent")).distinct(), "parent", "left_semi")
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every document: ``doc_id`` and ``score``, the probability that it is toxic.
 
     ``labels`` has (id, ``label``: 1 toxic, 0 ordinary) for documents to learn
-    from.  The models learn from at most ``max_per_class`` documents of each
-    class, drawn by a hash of the id, of which a quarter only sets the curve from
-    log-likelihood difference to probability.  Empty and NULL texts count as
+    from.  The models count the words of three quarters of them, dealt by a hash of
+    the id; the other quarter sets the curve from log-likelihood difference to
+    probability.  Empty and NULL texts count as
     ordinary.  Without documents of both classes every score is 0.5.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     known = labels.select(F.col(id_column).alias("doc_id"), "label")
-    drawn = [
-        known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class)
-        for label in (0, 1)
-    ]
-    sample = staged(
-        drawn[0].union(drawn[1]).withColumn("for_curve", F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0),
-        "toxicity-sample")
-    learned = docs.join(F.broadcast(sample.where("NOT for_curve")), "doc_id")
+    for_curve = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0
+    known = known.where(F.col("label").isin(0, 1))
+    learned = docs.join(known.where(~for_curve), "doc_id")
     often = F.col("toxic") + F.col("ordinary") >= MIN_COUNT
     words = count_words(learned).select("word", *[F.when(often, F.col(name)).otherwise(0).alias(name) for name in ("toxic", "ordinary")])
-    entries = word_beginnings(words).where("toxic + ordinary > 0").toArrow()
+    entries = known_to_toxic(word_beginnings(words)).toArrow()
     if not all(pc.sum(entries.column(name)).as_py() for name in ("toxic", "ordinary")):
         return docs.select("doc_id", F.lit(0.5).alias("score"))
     model = spark.sparkContext.broadcast(letter_models(entries))
@@ -241,6 +243,8 @@ def score_toxicity(
     schema = T.StructType([docs.schema["doc_id"], T.StructField("evidence", T.DoubleType())])
     evidence = staged(docs.mapInArrow(rows, schema), "toxicity-evidence")
     spread = F.asinh(F.col("evidence") / TOXIC_SHARE)
-    points = evidence.join(F.broadcast(sample.where("for_curve")), "doc_id").select(spread.alias("x"), "label").toArrow()
-    slope, intercept = _fit_logistic(points.column("x").to_numpy(), points.column("label").to_numpy())
+    points = (
+        evidence.join(known.where(for_curve), "doc_id").groupBy(F.round(spread, CURVE_DECIMALS).alias("x"), "label")
+        .agg(F.count(F.lit(1)).alias("n")).toArrow())
+    slope, intercept = _fit_logistic(*[points.column(name).to_numpy() for name in ("x", "label", "n")])
     return evidence.select("doc_id", (1 / (1 + F.exp(-(spread * slope + intercept)))).alias("score"))

@@ -105,8 +105,7 @@ def test_words_seen_once_count_for_the_shared_distribution_only(spark, documents
     texts = [f"river {'grumblefish' if i % 2 else 'stone'} once{i}" for i in range(40)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, label int")
     assert toxicity.score_toxicity(documents(texts), labels).count() == 40
-    words, toxic, ordinary = learned[0]
-    seen = {word: (t, o) for word, t, o in zip(words, toxic, ordinary)}
+    seen = {bytes(row.word): (row.toxic, row.ordinary) for row in learned[0][0].collect()}
     once = [word for word in seen if word.startswith(b"once")]
     assert len(once) > 10 and all(seen[word] == (0, 0) for word in once)
     assert seen[b"grumblefish"][0] > 1 and seen[b"stone"][1] > 1

@@ -69,3 +69,16 @@ def test_toxic_words_are_found_without_spaces(spark, documents):
     scores = {r.doc_id: r.score for r in toxicity.score_toxicity(documents(texts), labels).where(F.col("doc_id") >= 180).collect()}
     assert scores[180] > 0.7 and scores[181] > 0.7
     assert max(scores[i] for i in (182, 183, 184, 185)) < 0.5
+
+
+def test_words_of_all_labelled_documents_are_counted(spark, monkeypatch):
+    # Made-up texts, many more than a bounded sample would hold.
+    learned, build = [], toxicity.word_beginnings
+    monkeypatch.setattr(toxicity, "word_beginnings", lambda words: learned.append(words) or build(words))
+    ids = spark.range(30_000).withColumnRenamed("id", "doc_id")
+    toxic = F.col("doc_id") % 1000 == 0
+    docs = ids.withColumn("text", F.when(toxic, "river grobble").otherwise("river stone"))
+    scores = toxicity.score_toxicity(docs, ids.withColumn("label", toxic.cast("int")))
+    assert scores.where((F.col("score") > 0.5) != toxic).count() == 0
+    counted = {bytes(row.word): row.toxic + row.ordinary for row in learned[0].collect()}
+    assert counted[b"river"] == ids.where(F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) != 0).count() > 20_000
