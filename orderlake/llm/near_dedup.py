@@ -39,9 +39,8 @@ MARGIN = 0.17
 TRIES = 4
 # Candidates over all trees that a document has confirmed in the second pass, most similar first.
 SECOND_PASS_CANDIDATES = 32
-# Shingles are counted by this many bits of their hash, in one of so many documents.  Counts only order them.
+# Shingles are counted by this many bits of their hash.  Counts only order them.
 COUNT_BITS = 20
-COUNTED_ONE_IN = 16
 
 _MULTIPLIERS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -223,7 +222,7 @@ def _flat_sets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shingle_counts(sets: DataFrame) -> np.ndarray:
-    """About how common the shingles of each slot are."""
+    """How often the shingles of each slot occur in all ``sets``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
@@ -232,8 +231,7 @@ def _shingle_counts(sets: DataFrame) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
 
-    some = sets.where(F.pmod(F.xxhash64("doc_id"), F.lit(COUNTED_ONE_IN)) == 0)
-    table = some.mapInArrow(rows, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    table = sets.mapInArrow(rows, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << COUNT_BITS, np.int64)
     counts[table.column("slot").to_numpy()] = table.column("n").to_numpy()
     return np.minimum(counts, (1 << 31) - 1)
