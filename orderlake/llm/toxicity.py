@@ -27,7 +27,7 @@ from orderlake.llm.textbytes import TO_LOWER, WORD_BYTES, SliceHasher, find_word
 MIN_COUNT = 2
 DISCOUNT = 0.75
 # The curve to probabilities is fitted to counts of documents whose evidence is equal to so many decimals.
-CURVE_DECIMALS = 3
+CURVE_DECIMALS = 5
 # Share of toxic words expected in a toxic text.
 TOXIC_SHARE = 0.003
 # Longer words are judged in pieces of this size that overlap by half.
@@ -198,16 +198,6 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[float, f
     return float(beta[0]), float(beta[1])
 
 
-def known_to_toxic(entries: DataFrame) -> DataFrame:
-    """The beginnings that either class has counted and that go on from one known to the toxic class.
-
-    What follows a beginning that only ordinary texts have says no more about toxic
-    words, so the model grows with the words of toxic texts.
-    """
-    entries = staged(entries.where("toxic + ordinary > 0"), "word-beginnings")
-    return entries.join(entries.where("toxic > 0").select(F.col("key").alias("parent")).distinct(), "parent", "left_semi")
-
-
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every document: ``doc_id`` and ``score``, the probability that it is toxic.
 
@@ -225,7 +215,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     learned = docs.join(known.where(~for_curve), "doc_id")
     often = F.col("toxic") + F.col("ordinary") >= MIN_COUNT
     words = count_words(learned).select("word", *[F.when(often, F.col(name)).otherwise(0).alias(name) for name in ("toxic", "ordinary")])
-    entries = known_to_toxic(word_beginnings(words)).toArrow()
+    entries = word_beginnings(words).where("toxic + ordinary > 0").toArrow()
     if not all(pc.sum(entries.column(name)).as_py() for name in ("toxic", "ordinary")):
         return docs.select("doc_id", F.lit(0.5).alias("score"))
     model = spark.sparkContext.broadcast(letter_models(entries))
