@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.timecols import floor_div
 from orderlake.schemas import JOINED_COLUMNS
+from orderlake.streaming.interval_join import pair_within_stream
 
 _MICROS = 1_000_000
+# Streams keep every copy of a header in their state; wider buckets need fewer copies.
+STREAM_WIDTHS = 6
 
 
-def _bucketed_sides(headers: DataFrame, lines: DataFrame, lower_seconds: int, upper_seconds: int):
-    width = max(lower_seconds + upper_seconds, 1) * _MICROS
+def _bucketed_sides(headers: DataFrame, lines: DataFrame, lower_seconds: int, upper_seconds: int, widths: int = 1):
+    """Both sides with their time bucket, which is ``widths`` intervals wide, and the condition that pairs them."""
+    width = max(lower_seconds + upper_seconds, 1) * widths * _MICROS
     h_us = F.unix_micros(F.col("event_ts"))
     h = headers.select(
         F.col("order_id").alias("h_order_id"),
@@ -60,8 +64,14 @@ def order_line_interval_join(
 
     Output: order_id, user_id, order_status, create_time (header), detail_id,
     product_id, product_num, product_price, detail_amount (line), and event_ts,
-    the later of the two record times.
+    the later of the two record times.  Streams are paired by
+    :func:`orderlake.streaming.interval_join.pair_within_stream`.
     """
+    if headers.isStreaming and lines.isStreaming:
+        h, ln, _ = _bucketed_sides(headers, lines, lower_seconds, upper_seconds, STREAM_WIDTHS)
+        h = h.withColumnsRenamed({"h_order_id": "order_id", "h_ts": "event_ts", "h_bucket": "slice"})
+        ln = ln.withColumnsRenamed({"l_ts": "event_ts", "l_bucket": "slice"})
+        return pair_within_stream(h, ln, lower_seconds, upper_seconds).select(*JOINED_COLUMNS, "event_ts")
     h, ln, cond = _bucketed_sides(headers, lines, lower_seconds, upper_seconds)
     return ln.join(h, cond, "inner").select(*JOINED_COLUMNS, F.greatest("h_ts", "l_ts").alias("event_ts"))
 

@@ -71,6 +71,12 @@ def test_cleansing_stream_equals_batch_across_restarts(spark, base, tmp_path):
     batch = cleansing.wide_lines(spark, base)
     assert 0 < first < streamed.count()
     assert streamed.count() == batch.count()
+    # Spark cannot plan this comparison over the decoding steps of both sides, so it reads their stored rows.
+    stored = []
+    for name, rows in (("streamed", streamed), ("batch", batch)):
+        rows.write.parquet(str(tmp_path / name))
+        stored.append(spark.read.parquet(str(tmp_path / name)))
+    streamed, batch = stored
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
