@@ -34,6 +34,8 @@ TOXIC_SHARE = 0.003
 MAX_WORD_BYTES = 32
 # Scripts of three or more bytes a character are mostly written without spaces; words of this length may start anywhere.
 WIDE_CHARACTERS = 4
+# Documents look up their labels in a map of at most 2 to this power rows, each with 64 places.
+LABEL_MAP_BITS = 20
 
 _WORD_END = np.uint64(0x5851F42D4C957F2D)
 
@@ -72,6 +74,30 @@ def find_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts[order], ends[order], np.searchsorted(starts[order], offsets)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, label`` for every document and label (0 or 1) of one ``doc_id``.
+
+    Texts stay where they are read.  Ids are hashed to the places of a map of
+    bounded size, which tells the label where all documents of a place have the
+    same one.  Only the other documents move to be joined by id.
+    """
+    placed = F.xxhash64("doc_id")
+    row = F.shiftrightunsigned(placed, 64 - LABEL_MAP_BITS).alias("row")
+    place = F.expr("shiftleft(1L, cast(xxhash64(doc_id) & 63 AS int))")
+    # An id with several labels counts for both, so that it is joined.
+    by_id = labels.groupBy("doc_id").agg(
+        *[(F.bool_or(F.col("label") == label) | (F.count(F.lit(1)) > 1)).alias(name) for name, label in (("toxic", 1), ("ordinary", 0))])
+    marks = lambda condition: F.bit_or(F.when(condition, F.col("place")).otherwise(0))
+    places = (
+        docs.select("doc_id").join(by_id, "doc_id", "left").select(row, place.alias("place"), "toxic", "ordinary").groupBy("row")
+        .agg(marks(F.col("toxic")).alias("toxic"), marks(F.col("ordinary")).alias("ordinary"), marks(F.col("toxic").isNull()).alias("unlabelled"))
+        .select("row", "toxic", "ordinary", F.expr("(toxic & ordinary) | ((toxic | ordinary) & unlabelled)").alias("mixed"))
+        .where("toxic <> 0 OR ordinary <> 0"))
+    found = docs.select("doc_id", "text", row, place.alias("place")).join(F.broadcast(staged(places, "label-map")), "row")
+    told = found.where("(toxic | ordinary) & ~mixed & place <> 0").select("text", F.expr("int(toxic & place <> 0)").alias("label"))
+    return told.union(found.where("mixed & place <> 0").select("doc_id", "text").join(labels, "doc_id").select("text", F.col("label").cast("int")))
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, toxic, ordinary``: occurrences of every word in rows of (``text``, ``label``)."""
 
@@ -212,7 +238,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     known = labels.select(F.col(id_column).alias("doc_id"), "label")
     for_curve = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) == 0
     known = known.where(F.col("label").isin(0, 1))
-    learned = docs.join(known.where(~for_curve), "doc_id")
+    learned = labelled_texts(docs, known.where(~for_curve))
     often = F.col("toxic") + F.col("ordinary") >= MIN_COUNT
     words = count_words(learned).select("word", *[F.when(often, F.col(name)).otherwise(0).alias(name) for name in ("toxic", "ordinary")])
     entries = word_beginnings(words).where("toxic + ordinary > 0").toArrow()

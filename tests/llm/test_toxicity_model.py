@@ -82,3 +82,29 @@ def test_words_of_all_labelled_documents_are_counted(spark, monkeypatch):
     assert scores.where((F.col("score") > 0.5) != toxic).count() == 0
     counted = {bytes(row.word): row.toxic + row.ordinary for row in learned[0].collect()}
     assert counted[b"river"] == ids.where(F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(4)) != 0).count() > 20_000
+
+
+def test_labels_come_to_the_texts(spark, monkeypatch):
+    # Each made-up text names the partition that it is read in.
+    learned, count = [], toxicity.count_words
+    monkeypatch.setattr(toxicity, "count_words", lambda texts: learned.append(texts) or count(texts))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.range(0, 8000, 1, 5).select(F.col("id").alias("doc_id"), F.concat(F.lit("part "), F.spark_partition_id()).alias("text"))
+        toxicity.score_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 9 == 0).cast("int").alias("label")).where("doc_id % 3 <> 1"))
+        stayed = F.col("text") == F.concat(F.lit("part "), F.spark_partition_id())
+        rows = learned[0].select(stayed.cast("int").alias("stayed")).agg(F.count("stayed").alias("n"), F.sum("stayed").alias("stayed")).first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert rows.n > 3500 and rows.stayed > 0.99 * rows.n
+
+
+def test_labels_equal_a_join_by_id_when_places_are_shared(spark, monkeypatch):
+    # Repeated and missing ids on both sides, and ids with two labels.
+    docs = spark.createDataFrame([(i % 900 if i % 50 else None, f"t{i}") for i in range(1000)], "doc_id long, text string").repartition(3)
+    labels = spark.createDataFrame([(i % 500 if i % 40 else None, int(i % 7 == 0)) for i in range(600)], "doc_id long, label int")
+    expected = sorted(map(tuple, docs.join(labels, "doc_id").select("text", "label").collect()))
+    for bits in (1, 4, 20):
+        monkeypatch.setattr(toxicity, "LABEL_MAP_BITS", bits)
+        assert sorted(map(tuple, toxicity.labelled_texts(docs, labels).collect())) == expected
