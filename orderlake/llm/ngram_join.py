@@ -2,7 +2,8 @@
 
 All n-grams have one global order, rarest first.  Two similar sets share so many
 that their first common one stands near the beginning of both, which gives the
-pairs to compare.  The order is cut into fragments, and with it every set: the
+pairs to compare.  Small sketches of both sets rule out most pairs that are not
+similar before whole sets move.  The order is cut into fragments, and with it every set: the
 overlap of a pair is counted in each fragment by itself and summed, so that no
 task needs the whole set of a long document.
 """
@@ -39,23 +40,24 @@ def _slots(grams: np.ndarray) -> np.ndarray:
 
 
 def gram_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_grams, set_id`` of every text, and ``slot, n`` rows that count the grams of each slot."""
+    """``doc_id, n_grams, set_id, sketch`` of every text, and ``slot, n`` rows that count the grams of each slot."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SLOT_BITS, np.int64)
-        names = ["doc_id", "n_grams", "set_id", "slot", "n"]
+        names = ["doc_id", "n_grams", "set_id", "sketch", "slot", "n"]
         for batch in batches:
             for part, data, offsets in text_chunks(batch, "text"):
                 grams, first = shingle_sets(data, offsets, words)
                 counts += np.bincount(_slots(grams), minlength=len(counts))
                 none = pa.nulls(part.num_rows, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(first)), pa.array(_set_ids(grams, first)), none, none], names=names)
+                    [part.column("doc_id"), pa.array(np.diff(first)), pa.array(_set_ids(grams, first)), _sketches(grams, first), none, none], names=names)
         used = np.flatnonzero(counts)
         none = pa.nulls(len(used), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(used), pa.array(counts[used])], names=names)
+        no_sketch = pa.nulls(len(used), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([none, none, none, no_sketch, pa.array(used), pa.array(counts[used])], names=names)
 
-    return docs.mapInArrow(rows, "doc_id long, n_grams long, set_id long, slot long, n long")
+    return docs.mapInArrow(rows, "doc_id long, n_grams long, set_id long, sketch array<long>, slot long, n long")
 
 
 def _set_ids(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -64,6 +66,23 @@ def _set_ids(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def _sketches(grams: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    """Bits of each set in numbers of 64, every bit flipped once for each gram that falls on it.
+
+    A gram that two sets share flips the same bit in both, so their sketches differ
+    in no more bits than the sets do in grams.  There is a bit or more for each
+    gram; the number of bits is a power of two, so that a longer sketch can be
+    folded to the length of a shorter one.
+    """
+    sizes = np.diff(first)
+    lengths = np.exp2(np.ceil(np.log2(np.maximum(sizes / 64, 1)))).astype(np.int64)
+    begins = np.concatenate([[0], np.cumsum(lengths)])
+    numbers = np.zeros(begins[-1], np.uint64)
+    within = (grams >> np.uint64(6)).astype(np.int64) & np.repeat(lengths - 1, sizes)
+    np.bitwise_xor.at(numbers, np.repeat(begins[:-1], sizes) + within, np.uint64(1) << (grams & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(numbers.view(np.int64)))
+
+
 def gram_order(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every slot its place in the global order, its fragment, and over how many tasks its grams are dealt."""
     rarest_first = np.argsort(counts, kind="stable")
@@ -177,6 +196,23 @@ def pairs_between_components(placed: DataFrame, min_percent: int) -> DataFrame:
         F.greatest("a_set_id", "b_set_id").alias("a"), F.least("a_set_id", "b_set_id").alias("b")).distinct()
 
 
+def possible_pairs(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Those of ``pairs`` whose sketches leave open that they are similar; ``sets`` has ``set_id, size, sketch``."""
+    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
+    different = lambda a, b: F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
+
+    def fitted(name: str, other: str) -> Column:
+        sketch, half = F.col(name), F.shiftright(F.size(name), 1)
+        return F.when(F.size(name) > F.size(other), different(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half))).otherwise(sketch)
+
+    bits = F.transform(different(fitted("a_sketch", "b_sketch"), fitted("b_sketch", "a_sketch")), F.bit_count)
+    # Unknown, and so no reason to leave a pair out, where one sketch is still longer.
+    apart = F.coalesce(F.aggregate(bits, F.lit(0), lambda total, n: total + n), F.lit(0))
+    both = F.col("a_size") + F.col("b_size")
+    # Two sets share half of the grams that are left without those that only one has.
+    return pairs.join(side("a"), "a").join(side("b"), "b").where((100 + min_percent) * (both - apart) >= 2 * min_percent * both).select("a", "b")
+
+
 def similar_pairs(pairs: DataFrame, fragments: dict[str, DataFrame], min_percent: int) -> DataFrame:
     """``node, other``: the pairs whose overlap, summed over all fragments, is large enough.
 
@@ -215,7 +251,9 @@ def similar_documents(
     order = spark.sparkContext.broadcast(gram_order(counts))
 
     signed = found.where("slot IS NULL").select("doc_id", F.col("n_grams").alias("n_shingles"), "set_id")
-    sets = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    sets = staged(
+        found.where("n_grams > 0").groupBy("set_id")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_grams").alias("size"), F.first("sketch").alias("sketch")), "distinct-sets")
     # Nearest in size are the sets beside it; copies of one set from several tasks lie side by side.
     by_size = Window.partitionBy("gram", "share").orderBy("size", "set_id")
     smaller, larger = (F.lag("size").over(by_size), F.col("size")), (F.col("size"), F.lead("size").over(by_size))
@@ -233,14 +271,15 @@ def similar_documents(
         placed = _placed(leading, components)
         pairs = pairs_with_hubs(placed, min_percent, step) if step < HUB_ROUNDS else pairs_between_components(placed, min_percent)
         pairs = staged(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "gram-pairs")
-        links = staged(similar_pairs(pairs, {side: fragments_of(pairs, side) for side in ("a", "b")}, min_percent), "gram-links")
+        possible = staged(possible_pairs(pairs, sets, min_percent), "possible-pairs")
+        links = staged(similar_pairs(possible, {side: fragments_of(possible, side) for side in ("a", "b")}, min_percent), "gram-links")
         if components is None:
             components = connected_components(links)
         elif not links.isEmpty():
             components = connected_components(components.toDF("node", "other").union(links))
         tried = pairs if tried is None else tried.union(pairs)
 
-    named = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    named = sets.select("set_id", "doc_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(smallest, "component").select("set_id", "component_id")
     return signed.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

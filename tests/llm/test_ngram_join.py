@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from orderlake.llm import ngram_join
@@ -74,3 +75,30 @@ def test_repeated_rows_do_not_count_an_overlap_twice(spark, documents):
 
 def test_empty_table(spark, documents):
     assert ngram_join.similar_documents(documents(["x"]).limit(0)).collect() == []
+
+
+def test_sets_of_unlike_texts_do_not_move(spark, documents, monkeypatch):
+    # Made-up words: each two texts share half of their n-grams, the rarer half.
+    compared, similar = [], ngram_join.similar_pairs
+    monkeypatch.setattr(ngram_join, "similar_pairs", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [f"{words(f'w{i}_', 104)} {words(side, 100)}" for i in range(20) for side in "xy"]
+    texts += [f"{words(f'c{i}_', 200)} {end}" for i in range(5) for end in ("one", "two")]
+    rows = ngram_join.similar_documents(documents(texts)).collect()
+    assert sorted((row.doc_id, row.component_id) for row in rows) == [(i, i if i < 40 else i - i % 2) for i in range(50)]
+    assert sum(compared) == 5
+
+
+@pytest.mark.parametrize("percent, left_out", [(20, False), (50, True), (80, True)])
+def test_sketches_keep_every_similar_pair(spark, percent, left_out):
+    chance = np.random.default_rng(percent)
+    grams = chance.integers(0, 1 << 63, 3000).astype(np.uint64)
+    sets = [np.sort(chance.choice(grams[:size], size - size * cut // 100, replace=False)) for size in (3, 70, 140, 600, 1100, 3000) for cut in (0, 4, 8, 12, 40)]
+    first = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    sketches = ngram_join._sketches(np.concatenate(sets), first).to_pylist()
+    stored = spark.createDataFrame([(i, len(s), sketch) for i, (s, sketch) in enumerate(zip(sets, sketches))], "set_id long, size int, sketch array<long>")
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a)]
+    kept = set(map(tuple, ngram_join.possible_pairs(spark.createDataFrame(pairs, "a long, b long"), stored, percent).collect()))
+    shared = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a, b in pairs}
+    alike = {(a, b) for a, b in pairs if 100 * shared[a, b] >= percent * (len(sets[a]) + len(sets[b]) - shared[a, b])}
+    assert alike and alike <= kept and (len(kept) < len(pairs)) == left_out
