@@ -147,6 +147,27 @@ def set_fragments(docs: DataFrame, words: int, order) -> DataFrame:
     return docs.mapInArrow(rows, "set_id long, fragment int, size long, grams array<long>")
 
 
+def matching_grams(leading: DataFrame, min_percent: int) -> DataFrame:
+    """Those of ``leading_grams`` by which a set may be similar to another one, without ``share``.
+
+    ``crowded`` is false where only two sets are left for the gram.
+    """
+    # Nearest in size are the sets beside it; copies of one set from several tasks lie side by side.
+    by_size = Window.partitionBy("gram", "share").orderBy("size", "set_id")
+    smaller, larger = (F.lag("size").over(by_size), F.col("size")), (F.col("size"), F.lead("size").over(by_size))
+    fits = [(other("set_id").over(by_size) != F.col("set_id")) & (100 * low >= min_percent * high) for other, (low, high) in ((F.lag, smaller), (F.lead, larger))]
+    dealt = F.col("share") > 0
+    common = leading.withColumn("common", fits[0] | fits[1] | dealt).where("common")
+    # The largest set that can be similar, given the grams from this one on.
+    common = common.withColumn("reach", F.floor(F.col("left").cast("long") * (100 + min_percent) / min_percent) - F.col("size"))
+    before = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    above = F.lead("size").over(by_size) <= F.col("reach")
+    below = (F.min("size").over(before) <= F.col("reach")) & (F.max("reach").over(before) >= F.col("size"))
+    met = common.withColumn("met", above | below | dealt).where("met")
+    crowded = dealt | (F.count(F.lit(1)).over(Window.partitionBy("gram", "share")) > 2)
+    return met.select("gram", "set_id", "size", "left", crowded.alias("crowded"))
+
+
 def _may_be_similar(min_percent: int) -> Column:
     """Whether the grams from a common one on suffice; ``a`` is the larger set, or the one with the larger id."""
     after = (F.col("a_size") > F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a_set_id") > F.col("b_set_id")))
@@ -254,12 +275,7 @@ def similar_documents(
     sets = staged(
         found.where("n_grams > 0").groupBy("set_id")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_grams").alias("size"), F.first("sketch").alias("sketch")), "distinct-sets")
-    # Nearest in size are the sets beside it; copies of one set from several tasks lie side by side.
-    by_size = Window.partitionBy("gram", "share").orderBy("size", "set_id")
-    smaller, larger = (F.lag("size").over(by_size), F.col("size")), (F.col("size"), F.lead("size").over(by_size))
-    fits = [(other("set_id").over(by_size) != F.col("set_id")) & (100 * low >= min_percent * high) for other, (low, high) in ((F.lag, smaller), (F.lead, larger))]
-    leading = leading_grams(docs, gram_words, min_percent, order).withColumn("common", fits[0] | fits[1] | (F.col("share") > 0))
-    leading = staged(leading.where("common").drop("common", "share"), "leading-grams")
+    leading = staged(matching_grams(leading_grams(docs, gram_words, min_percent, order), min_percent), "leading-grams")
 
     def fragments_of(pairs: DataFrame, side: str) -> DataFrame:
         # Cut anew from the texts each time, which takes less room than keeping all sets.
@@ -268,7 +284,8 @@ def similar_documents(
 
     components = tried = None
     for step in range(HUB_ROUNDS + 1):
-        placed = _placed(leading, components)
+        # The first round compares the only pair of a gram that is not crowded.
+        placed = _placed((leading if components is None else leading.where("crowded")).drop("crowded"), components)
         pairs = pairs_with_hubs(placed, min_percent, step) if step < HUB_ROUNDS else pairs_between_components(placed, min_percent)
         pairs = staged(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "gram-pairs")
         possible = staged(possible_pairs(pairs, sets, min_percent), "possible-pairs")

@@ -102,3 +102,41 @@ def test_sketches_keep_every_similar_pair(spark, percent, left_out):
     shared = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a, b in pairs}
     alike = {(a, b) for a, b in pairs if 100 * shared[a, b] >= percent * (len(sets[a]) + len(sets[b]) - shared[a, b])}
     assert alike and alike <= kept and (len(kept) < len(pairs)) == left_out
+
+
+def test_grams_are_kept_while_a_set_can_be_similar_by_them(spark):
+    chance, percent = random.Random(4), 80
+    rows = []
+    for gram in range(300):
+        for member in range(chance.randrange(1, 6)):
+            size = chance.randrange(20, 40)
+            # Every third set comes from two tasks.
+            rows += [(gram, 0, 10 * gram + member, size, chance.randrange(-(-size * percent // 100), size + 1))] * (1 + (member % 3 == 2))
+    left = {(gram, member): (size, n) for gram, _, member, size, n in rows}
+    partners = {key: [o for o, (size, n) in left.items() if o[0] == key[0] and o != key
+                      and (100 + percent) * min(n, left[key][1]) >= percent * (size + left[key][0])] for key in left}
+    kept = ngram_join.matching_grams(spark.createDataFrame(rows, "gram long, share int, set_id long, size int, left int"), percent).collect()
+    found = {(row.gram, row.set_id): row.crowded for row in kept}
+    assert {key for key in left if partners[key]} <= set(found)
+    # Of two sets that only meet too late in one of them, at most one row is left.
+    pairs = [[key for key in left if key[0] == gram] for gram in range(300)]
+    apart = [keys for keys in pairs if len(keys) == 2 and not partners[keys[0]]]
+    assert len(apart) > 5 and all(sum(key in found for key in keys) < 2 for keys in apart)
+    assert all(found[key] for key, others in partners.items() if len(others) > 1)
+
+
+def test_a_gram_of_two_sets_is_compared_once(spark, documents, monkeypatch):
+    # Made-up words: the texts of a pair share half of their n-grams.
+    later, between = [], ngram_join.pairs_between_components
+    monkeypatch.setattr(ngram_join, "pairs_between_components", lambda placed, *rest: later.append(placed.count()) or between(placed, *rest))
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [f"{words(f'p{i}_', 50)} {words(f'{side}{i}_', 50)}" for i in range(10) for side in "xy"]
+    assert all(row.doc_id == row.component_id for row in ngram_join.similar_documents(documents(texts)).collect())
+    assert later == [0]
+
+
+def test_rows_without_ids_or_texts_and_repeated_ids(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(None, text), (None, None), (3, text), (3, "other words"), (5, text + " end"), (6, None), (7, "")]
+    got = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(None, 26, 3), (None, 0, None), (3, 26, 3), (3, 1, 3), (5, 27, 3), (6, 0, 6), (7, 0, 7)], key=str)
