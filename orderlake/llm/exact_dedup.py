Exact duplicates: take white space out of every text once

Symptom: Marking exact duplicates (op6_exact_dedup) uses 274 CPU seconds per GB of documents, most of it in one stage that only looks for equal texts.
Evidence: The plan scanned all texts three times and removed their white space five times. Spark had copied the cleaning and the full hash into a NULL test that ran on every text before the join.
Fix: One scan takes length, hash of the beginning and full hash of each text, and the levels of the comparison work on that small table. Dropping duplicates, which needs no hash of the other texts, now hashes only those that share length and beginning.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 400 -> 195 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 0.67 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 72 -> 69 MB; at 6 GB of input CPU 2460 -> 742 s, shuffle 0.40 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 18.16 -> 6.67 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 128 -> 128 MB; with hot keys, at 0.6 GB of input CPU 230 -> 167 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 69 -> 72 MB.

@@ -2,7 +2,7 @@
 
 Texts count as equal when they differ in ASCII white space only.  The first two
 levels rule out most documents from a few bytes each; only texts that still
-share both with another one are hashed in full.
+share both with another one are compared by a full hash.
 """
 
 from __future__ import annotations
@@ -32,30 +32,27 @@ def text_digest(text: Column) -> Column:
     return F.sha2(without_spaces(text).cast("binary"), 256)
 
 
-def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Texts that occur more than once: ``text_sha256, keep_id, group_size``.
+def level_keys(solid: Column) -> list[Column]:
+    """The first two levels, ``solid_chars`` and ``prefix``, of a text without white space."""
+    return [F.length(solid).alias("solid_chars"), F.xxhash64(F.substring(solid, 1, PREFIX_CHARS)).alias("prefix")]
 
-    The longest original text stays, then the smallest id.  NULL, empty and
-    all-space texts equal each other.
-    """
-    texts = docs.select(
-        F.col(id_column).alias("doc_id"),
-        F.length(F.coalesce(F.col(text_column), F.lit(""))).alias("n_chars"),
-        without_spaces(F.col(text_column)).alias("solid"),
-    )
-    group_key = [F.length("solid").alias("solid_chars"), F.xxhash64(F.substring("solid", 1, PREFIX_CHARS)).alias("prefix")]
-    sketches = staged(texts.select(*group_key), "text-sketches")
+
+def repeated_beginnings(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Those of ``texts`` that share ``solid_chars`` and ``prefix`` with another one; ``sketches`` has both of every text."""
     repeated = lambda df, *keys: df.groupBy(*keys).count().where("count > 1").drop("count")
     by_length = sketches.join(repeated(sketches, "solid_chars"), "solid_chars", "left_semi")
     by_prefix = repeated(by_length, "solid_chars", "prefix")
-    bucket = F.pmod(F.xxhash64("solid_chars", "prefix"), F.lit(SURVIVOR_BUCKETS)).alias("bucket")
-    survivors = by_prefix.select(bucket).distinct()
+    # Never NULL, so that Spark has no reason to test it on every text before the join.
+    bucket = F.xxhash64("solid_chars", "prefix").bitwiseAND(F.lit(SURVIVOR_BUCKETS - 1)).alias("bucket")
+    return texts.withColumn("bucket", bucket).join(F.broadcast(by_prefix.select(bucket).distinct()), "bucket", "left_semi").drop("bucket")
 
-    hashed = (
-        texts.select("*", *group_key).withColumn("bucket", bucket)
-        .join(F.broadcast(survivors), "bucket", "left_semi")
-        .select("doc_id", "n_chars", F.sha2(F.col("solid").cast("binary"), 256).alias("text_sha256"))
-    )
+
+def duplicate_groups(hashed: DataFrame) -> DataFrame:
+    """Texts that occur more than once: ``text_sha256, keep_id, group_size``; ``hashed`` has ``doc_id, n_chars, text_sha256``.
+
+    The longest original text stays, then the smallest id.  NULL, empty and
+    all-space texts equal each other.
+    """
     return (
         hashed.groupBy("text_sha256")
         .agg(F.min(F.struct(-F.col("n_chars"), F.col("doc_id"))).getField("doc_id").alias("keep_id"),
@@ -64,11 +61,20 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     )
 
 
+def _ids_and_lengths(id_column: str, text_column: str) -> list[Column]:
+    return [F.col(id_column).alias("doc_id"), F.length(F.coalesce(F.col(text_column), F.lit(""))).alias("n_chars")]
+
+
 def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``."""
-    groups = duplicate_groups(docs, id_column, text_column)
-    digests = docs.select(F.col(id_column).alias("doc_id"), text_digest(F.col(text_column)).alias("text_sha256"))
-    return digests.join(groups, "text_sha256", "left").select(
+    """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
+
+    The result has the full hash of every text, so each is read once for all levels.
+    """
+    text = F.col(text_column)
+    texts = staged(docs.select(
+        *_ids_and_lengths(id_column, text_column), *level_keys(without_spaces(text)), text_digest(text).alias("text_sha256")), "text-digests")
+    groups = duplicate_groups(repeated_beginnings(texts, texts))
+    return texts.select("doc_id", "text_sha256").join(groups, "text_sha256", "left").select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
@@ -79,7 +85,10 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without those that equal another one which stays."""
-    groups = duplicate_groups(docs, id_column, text_column).select("text_sha256", "keep_id")
-    digests = docs.select(F.col(id_column).alias("doc_id"), text_digest(F.col(text_column)).alias("text_sha256"))
-    dropped = digests.join(groups, "text_sha256").where("doc_id <> keep_id").select(F.col("doc_id").alias(id_column))
+    solid = docs.select(*_ids_and_lengths(id_column, text_column), without_spaces(F.col(text_column)).alias("solid"))
+    sketches = staged(solid.select(*level_keys(F.col("solid"))), "text-sketches")
+    repeated = repeated_beginnings(solid.select("*", *level_keys(F.col("solid"))), sketches)
+    hashed = staged(repeated.select("doc_id", "n_chars", text_digest(F.col("solid")).alias("text_sha256")), "repeated-texts")
+    groups = duplicate_groups(hashed).select("text_sha256", "keep_id")
+    dropped = hashed.join(groups, "text_sha256").where("doc_id <> keep_id").select(F.col("doc_id").alias(id_column))
     return docs.join(dropped, id_column, "left_anti").select(docs.columns)

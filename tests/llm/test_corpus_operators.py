@@ -32,6 +32,20 @@ def test_equal_texts_keep_the_longest_then_the_first(documents):
     assert exact_dedup.mark_duplicates(documents([])).count() == 0
 
 
+def test_texts_are_cleaned_in_one_scan_for_all_marks(documents, capsys):
+    exact_dedup.mark_duplicates(documents(["a b", "ab", "c"])).explain()
+    assert "replace(" not in capsys.readouterr().out
+
+
+def test_equal_texts_of_rows_without_ids_and_of_repeated_ids(spark):
+    rows = [(None, "a b"), (1, "ab"), (2, None), (2, " \n"), (3, "c"), (3, "c"), (4, "d"), (None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = [(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.mark_duplicates(docs).collect()]
+    expected = [(None, None, 2, True), (1, 1, 2, True), (2, 2, 2, True), (2, 2, 2, True), (3, 3, 2, True), (3, 3, 2, True), (4, 4, 1, True), (None, None, 1, True)]
+    assert sorted(marks, key=str) == sorted(expected, key=str)
+    assert sorted(map(tuple, exact_dedup.drop_duplicates(docs).collect()), key=str) == sorted(rows, key=str)
+
+
 def brute_components(sets, percent):
     component = list(range(len(sets)))
     changed = True
