Daily sales summary: move each order and buyer once a day

Symptom: The daily sales summary (daily_sales_summary) shuffles 99 MB for 0.02 GB of messages.
Evidence: To count distinct orders and buyers, every line was copied for each of five dimensions and both ids. This turned 275 thousand lines into 2.46 million shuffled rows (78 MB).
Fix: Collect the categories, brands, levels and cities of each order and buyer per day before they move, and count from these sets. Sums are added up before the shuffle as before. A buyer with very many lines still shrinks to a few rows in each task, and nothing is broadcast.
Effect: at 1 GB of input CPU 323 -> 376 s, shuffle 1.01 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 478 -> 185 MB; at 6 GB of input CPU 1464 -> 1039 s, shuffle 3.12 -> 3.10 GB, spill 1.69 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 1460 -> 269 MB; with hot keys, at 1 GB of input CPU 332 -> 354 s, shuffle 1.01 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 478 -> 185 MB.

@@ -69,17 +69,30 @@ def daily_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = first_paid_lines(
         spark, base_dir,
         ["order_id", "user_id", "product_num", "detail_amount", "category", "brand", "user_level", "user_city"])
-    values = {"all": F.lit("all"), "category": F.col("category"), "brand": F.col("brand"),
-              "user_level": F.col("user_level").cast("string"), "city": F.col("user_city")}
-    named = F.explode(F.array(*[F.struct(F.lit(name).alias("dimension"), value.alias("value")) for name, value in values.items()]))
+    values = {"category": F.col("category"), "brand": F.col("brand"), "user_level": F.col("user_level").cast("string"), "city": F.col("user_city")}
+    lines = lines.select(utc_date(F.col("event_ts")).alias("day"), "order_id", "user_id", "product_num", "detail_amount",
+                         *[value.alias(name) for name, value in values.items()])
+
+    def by_dimension(all_lines: Column) -> Column:
+        columns = {"all": all_lines} | {name: F.col(name) for name in values}
+        return F.explode(F.create_map(*[part for name, column in columns.items() for part in (F.lit(name), column)]))
+
+    # An order or a buyer moves once a day with the values it has, not once for each line and dimension.
+    ids = F.explode(F.create_map(F.lit("order"), "order_id", F.lit("buyer"), "user_id"))
+    seen = (
+        lines.select("day", ids.alias("kind", "id"), *values).where("id IS NOT NULL")
+        .groupBy("day", "kind", "id").agg(*[F.collect_set(name).alias(name) for name in values])
+        .select("day", "kind", by_dimension(F.array(F.lit("all"))).alias("dimension", "having"))
+        .select("day", "kind", "dimension", F.explode("having").alias("value"))
+    )
+    sold = lines.select("day", F.lit("line").alias("kind"), by_dimension(F.lit("all")).alias("dimension", "value"), "product_num", "detail_amount")
     return (
-        lines.select(utc_date(F.col("event_ts")).alias("day"), "order_id", "user_id", "product_num", "detail_amount", named.alias("d"))
-        .select("day", "d.*", "order_id", "user_id", "product_num", "detail_amount").where(F.col("value").isNotNull())
+        sold.where("value IS NOT NULL").unionByName(seen, allowMissingColumns=True)
         .groupBy("day", "dimension", "value")
         .agg(
-            F.count(F.lit(1)).alias("line_count"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("user_id").alias("buyers"),
+            F.count_if(F.col("kind") == "line").alias("line_count"),
+            F.count_if(F.col("kind") == "order").alias("orders"),
+            F.count_if(F.col("kind") == "buyer").alias("buyers"),
             F.coalesce(F.sum("product_num"), F.lit(0)).alias("units"),
             F.sum("detail_amount").cast(MONEY).alias("amount"),
         )
